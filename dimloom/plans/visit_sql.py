@@ -423,3 +423,4 @@ SELECT file_name, processed_at FROM processed_files
 UNION ALL
 SELECT file_name, TIMESTAMP '2024-07-01 00:00:00' FROM accepted
 """
+LOAD_TARGET_DIMENSION_SQL = f"SELECT {_DIM} FROM dim_visits"
