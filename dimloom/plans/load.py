@@ -46,21 +46,24 @@ from dimloom.sources import landing
 
 STEPS = ("stage", "quarantine", "dq", "snapshot", "reports", "audit", "ledger", "commit")
 
-# Options that make a CSV export read back exactly: NULL is an empty field, an
-# empty string is "", spaces are kept, timestamps keep microseconds, quotes
-# are doubled as in RFC 4180.
-CSV_OPTIONS = {
+# CSV export options.  NULL is written as an unquoted empty field and the
+# empty string as a quoted one (""); spaces are kept, timestamps keep
+# microseconds, quotes are doubled as in RFC 4180 and fields may hold line
+# breaks.
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "multiLine": "true",
 }
+CSV_WRITE_OPTIONS = {**_CSV_COMMON, "nullValue": ""}
+# On reading, the parser reports an unquoted empty field as ``nullValue`` and a
+# quoted empty field as the empty string; a NUL marker keeps the two apart (a
+# text value consisting of a single NUL character would read back as NULL).
+CSV_READ_OPTIONS = {**_CSV_COMMON, "multiLine": "true", "nullValue": "\u0000"}
 
 
 @dataclass
@@ -76,12 +79,12 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a dimension CSV export back with its declared types."""
     from dimloom.schema import DIMENSION_SCHEMA
 
-    return spark.read.schema(DIMENSION_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(DIMENSION_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header so that :func:`read_csv_export` gives it back."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def report_frames(snapshot: DataFrame, scope: str = "current") -> dict[str, DataFrame]:
