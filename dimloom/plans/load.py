@@ -25,17 +25,21 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators import dimension, quality, reports
+from dimloom.operators import cleanse as cleanse_ops
+from dimloom.operators import replay as replay_ops
+from dimloom.operators.dedup import latest_per_group
 from dimloom.operators.audit import audit_row
-from dimloom.plans.batch import VisitLoad
+from dimloom.plans.batch import VisitLoad, arrival_order
 from dimloom.plans.config import PipelineConfig
 from dimloom.plans.settings import LoadSettings
 from dimloom.plans.store import SnapshotStore
 from dimloom.schema import (
     BATCH_COLUMNS,
+    DIMENSION_SCHEMA,
     DIMENSION_COLUMNS,
     LANDING_FILES_SCHEMA,
     LINEAGE_COLUMNS,
@@ -254,19 +258,18 @@ def store_of(spark: SparkSession, config: PipelineConfig) -> SnapshotStore:
     return SnapshotStore(spark, config.state_dir, config.dimension, config.processed_files, config.audit_log)
 
 
-def replay_history(spark: SparkSession, config: PipelineConfig) -> list[RunResult]:
-    """Replay the accepted new files as one load per UTC arrival day, oldest first.
+def replay_by_daily_loads(spark: SparkSession, config: PipelineConfig) -> list[RunResult]:
+    """Replay the accepted new files as one committed load per UTC arrival day,
+    oldest first (each day merges into the previous day's snapshot).
 
-    Each day's load reads only that day's files, runs at midnight UTC of the
-    day with ``as_of`` the day, merges into the previous day's snapshot and is
-    committed (ledger and audit row included) before the next day runs.
-    Reports are published once, after the last day.
+    Simple and exact, but every day rewrites the dimension; see
+    :func:`replay_history` for the one-pass form.
     """
     store = store_of(spark, config)
     landing_files = spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files)
     visit_lines = spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines)
     probe = VisitLoad(landing_files, visit_lines, store.ledger(), None, config.settings)
-    day = F.to_date(F.col("arrived_at"))
+    day = utc_day(F.col("arrived_at"))
     # One row per arrival day: bounded by the calendar, not by the data.
     days = [r.d for r in probe.accepted_files.select(day.alias("d")).distinct().orderBy("d").collect()]
     results = []
@@ -274,6 +277,146 @@ def replay_history(spark: SparkSession, config: PipelineConfig) -> list[RunResul
         settings = config.settings.for_day(d)
         todays = landing_files.where(day == F.lit(d))
         results.append(run_frames(spark, store, todays, visit_lines, settings, publish=False))
-    snapshot = store.current_dimension()
-    publish_reports(store, snapshot, config.settings.report_scope)
+    publish_reports(store, store.current_dimension(), config.settings.report_scope)
     return results
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """Midnight UTC of a day, as a timestamp."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(86_400_000_000))
+
+
+def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | None = None) -> RunResult:
+    """Replay the accepted new files as if one load ran per UTC arrival day, in
+    one set-based pass (see :mod:`dimloom.operators.replay`).
+
+    Each day's rows are cleansed and reduced to one row per key and day, with
+    lineage ``load_timestamp`` = that day's midnight UTC.  The result is
+    committed once: a new snapshot, one audit row per day (run id
+    ``run-YYYYMMDD``), and every replayed file in the ledger with
+    ``processed_at`` its day's midnight.  A stop before the commit leaves
+    nothing recorded; a retry redoes the replay.
+    """
+    tune(spark)
+    store = store_of(spark, config)
+    settings = config.settings
+    landing_files = spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files)
+    visit_lines = spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines)
+    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings)
+    run_id = run_id or f"replay-{settings.run_id}"
+    if store.committed(run_id):
+        return RunResult(run_id, store.current_dimension_path(), committed=True, already_committed=True)
+
+    staged_path = store.part(run_id, "staged")
+    load.staged.write.mode("overwrite").parquet(staged_path)
+    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings,
+                     staged=spark.read.parquet(staged_path))
+
+    day = utc_day(F.col("arrived_at"))
+    keys = list(settings.merge.keys)
+    # Cleansing runs per day, as each day's load would: duplicates are only
+    # looked for among the same day's rows.
+    per_day = replace(settings.cleanse, duplicate_columns=(*settings.cleanse.duplicate_columns, "_day"))
+    cleansed = cleanse_ops.cleanse(load.valid_with_files.withColumn("_day", day), per_day, arrival_order())
+    latest = latest_per_group(cleansed, [*keys, "_day"], arrival_order())
+    source_days = latest.select(
+        *[c for c in BATCH_COLUMNS if c not in ("file_name", "line_no", "bad_fields")],
+        utc_midnight(F.col("_day")).alias("load_timestamp"),
+        F.col("file_path").alias("source_file"),
+        "_day",
+    )
+    tagged = replay_ops.replay_tagged(source_days, load.target, "_day", settings.merge)
+    snapshot_path = store.part(run_id, "dimension")
+    # The snapshot keeps the replay's change tags next to the dimension
+    # columns; readers use the declared schema and never see them.
+    tagged.write.mode("overwrite").parquet(snapshot_path)
+
+    audit = _replay_audit(spark, load, cleansed, latest, source_days, snapshot_path, settings)
+    known = store.audit_log().select("run_id")
+    audit.join(known, "run_id", "left_anti").write.mode("overwrite").parquet(store.part(run_id, "audit"))
+    load.accepted_files.select("file_name", utc_midnight(day).alias("processed_at")).write.mode(
+        "overwrite"
+    ).parquet(store.part(run_id, "ledger"))
+    n_files = spark.read.parquet(store.part(run_id, "ledger")).count()
+    snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path)
+    publish_reports(store, snapshot, settings.report_scope)
+    store.commit(run_id, settings.run_ts, snapshot_path, n_files)
+    return RunResult(run_id, snapshot_path, committed=True)
+
+
+def _replay_audit(spark, load, cleansed, latest, source_days, snapshot_path, settings) -> DataFrame:
+    """One audit row per replayed day from the staged batch and the snapshot's tags."""
+    day = utc_day(F.col("arrived_at"))
+    kind = F.col("line_kind")
+    parsed = landing.PARSED
+    lines = load.staged.select(
+        day.alias("d"),
+        (kind == parsed).alias("_p"),
+        (kind == landing.MALFORMED).alias("_m"),
+        ((kind == parsed) & quality.is_valid(load.rules)).alias("_v"),
+    )
+    per_line = lines.groupBy("d").agg(
+        F.count_if("_p").alias("rows_read"), F.count_if("_v").alias("rows_valid"), F.count_if("_m").alias("rows_malformed")
+    )
+    checks = quality.visit_checks(settings.statuses)
+    parsed_rows = load.parsed_with_files.withColumn("d", day)
+    failing = F.lit(False)
+    for c in checks:
+        if c.kind == "count":
+            failing = failing | F.coalesce(c.failing, F.lit(False))
+    dq_rows = parsed_rows.groupBy("d").agg(F.count_if(failing).alias("_row_fail"))
+    dup = parsed_rows.groupBy("d", *[c.field for c in checks if c.kind == "unique"]).count().groupBy("d").agg(
+        F.count_if(F.col("count") > 1).alias("_dup")
+    )
+    keys = list(settings.merge.keys)
+    tags = spark.read.parquet(snapshot_path).select(*keys, "_tag", "_day", "_closed", "_live")
+    opened = tags.where(F.col("_tag") == dimension.TAG_INSERTED).groupBy(F.col("_day").alias("d")).agg(
+        F.count(F.lit(1)).alias("rows_inserted")
+    )
+    closed = tags.where(F.col("_closed").isNotNull()).groupBy(F.col("_closed").alias("d")).agg(
+        F.count(F.lit(1)).alias("rows_updated")
+    )
+    first_ow = tags.where((F.col("_tag") == dimension.TAG_OVERWRITTEN) & F.col("_day").isNotNull()).groupBy(
+        F.col("_day").alias("d")
+    ).agg(F.count(F.lit(1)).alias("_ow1"))
+    # A later overwrite touches every row open at the time: in a key's first
+    # segment those marked live, afterwards the one open version.
+    live = tags.where(F.col("_live")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n1"))
+    later_ow = (
+        replay_ops.day_actions(source_days, "_day", settings.merge)
+        .where(F.col("_a") == "overwrite")
+        .join(live, keys, "left")
+        .groupBy(F.col("_d").alias("d"))
+        .agg(F.sum(F.when(F.col("_seg") == 1, F.coalesce(F.col("_n1"), F.lit(1))).otherwise(F.lit(1))).alias("_ow2"))
+    )
+    kept = cleansed.groupBy(F.col("_day").alias("d")).agg(F.count(F.lit(1)).alias("_c")).join(
+        latest.groupBy(F.col("_day").alias("d")).agg(F.count(F.lit(1)).alias("_l")), "d", "left"
+    )
+    days = load.accepted_files.select(day.alias("d")).distinct()
+    out = days
+    for part in (per_line, dq_rows, dup, opened, closed, first_ow, later_ow, kept):
+        out = out.join(part, "d", "left")
+    z = F.lit(0).cast("bigint")
+
+    def n(c: str) -> Column:
+        return F.coalesce(F.col(c).cast("bigint"), z)
+
+    return out.select(
+        F.concat(F.lit("run-"), F.date_format("d", "yyyyMMdd")).alias("run_id"),
+        utc_midnight(F.col("d")).alias("run_ts"),
+        F.lit(settings.pipeline_name).alias("pipeline_name"),
+        n("rows_read").alias("rows_read"),
+        n("rows_valid").alias("rows_valid"),
+        n("rows_inserted").alias("rows_inserted"),
+        n("rows_updated").alias("rows_updated"),
+        F.lit("SUCCESS").alias("status"),
+        F.when((n("_row_fail") > 0) | (n("_dup") > 0), F.lit("FAIL")).otherwise(F.lit("PASS")).alias("dq_status"),
+        n("rows_malformed").alias("rows_malformed"),
+        (n("_c") - n("_l")).alias("rows_superseded"),
+        (n("_ow1") + n("_ow2")).alias("rows_overwritten"),
+    )

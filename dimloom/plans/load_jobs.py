@@ -100,7 +100,8 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension after replaying the new files as one load per arrival day."""
+    """The dimension after replaying the new files as one load per arrival day
+    (computed in one set-based pass)."""
     cfg = tables_config(spark, tables_dir)
     replay_history(spark, cfg)
     return store_of(spark, cfg).current_dimension()
