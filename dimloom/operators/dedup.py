@@ -18,7 +18,11 @@ def _pick(df: DataFrame, group: Sequence[str], order: Sequence[Column], latest:
     row = F.struct(*[F.col(c) for c in df.columns])
     ordering = F.struct(*order)
     agg = F.max_by(row, ordering) if latest else F.min_by(row, ordering)
-    return df.groupBy(*group).agg(agg.alias("_row")).select("_row.*")
+    # Group columns come from the grouping itself, not from the struct, so the
+    # result keeps its hash partitioning on them and a following join or
+    # aggregate on the same columns needs no new shuffle.
+    picked = df.groupBy(*group).agg(agg.alias("_row"))
+    return picked.select(*[F.col(c) if c in group else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def latest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

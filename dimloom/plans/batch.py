@@ -34,8 +34,9 @@ def arrival_order() -> list:
 class VisitLoad:
     """One load over the landing tables, the target dimension and the ledger.
 
-    ``staged`` may be given (a saved copy of :attr:`staged`) so that later
-    steps read it instead of tokenizing the lines again.
+    ``staged_all`` may be given (a saved copy of :attr:`staged_all`, every line
+    of the new files) so that headers and data lines are read from it instead
+    of the lines table; ``staged`` (a saved copy of :attr:`staged`) likewise.
     """
 
     def __init__(
@@ -46,6 +47,7 @@ class VisitLoad:
         target: DataFrame | None = None,
         settings: LoadSettings = LoadSettings(),
         staged: DataFrame | None = None,
+        staged_all: DataFrame | None = None,
     ) -> None:
         self.landing_files = landing_files
         self.visit_lines = visit_lines
@@ -53,6 +55,7 @@ class VisitLoad:
         self.target = target
         self.settings = settings
         self._staged = staged
+        self._staged_all = staged_all
 
     # -- files -----------------------------------------------------------
     @cached_property
@@ -61,8 +64,20 @@ class VisitLoad:
 
     @cached_property
     def files_status(self) -> DataFrame:
+        if self._staged_all is not None:
+            return landing.files_with_staged_status(self.new_files, self._staged_all, self.settings.header)
         return landing.files_with_status(self.new_files, self.visit_lines, self.settings.header)
 
+    @cached_property
+    def staged_all(self) -> DataFrame:
+        """Every line of the new files in one scan of the lines table:
+        headers, and data lines classified and typed (see
+        :func:`dimloom.sources.landing.stage_lines`)."""
+        if self._staged_all is not None:
+            return self._staged_all
+        lines = self.visit_lines.join(self.new_files.select("file_name", *FILE_COLUMNS), "file_name")
+        return landing.stage_lines(landing.tokenize(lines), VISIT_SCHEMA, keep=FILE_COLUMNS, with_header=True)
+
     @cached_property
     def rejected_files(self) -> DataFrame:
         return landing.rejected_files(self.files_status)
@@ -78,6 +93,9 @@ class VisitLoad:
         columns for parsed lines and the file's path and arrival time."""
         if self._staged is not None:
             return self._staged
+        if self._staged_all is not None:
+            data = self._staged_all.where(F.col("line_kind") != landing.HEADER)
+            return data.join(self.accepted_files.select("file_name"), "file_name", "left_semi")
         tokens = landing.tokenize(landing.data_lines(self.accepted_files, self.visit_lines))
         return landing.stage_lines(tokens, VISIT_SCHEMA, keep=FILE_COLUMNS)
 

@@ -138,23 +138,19 @@ def run_frames(
     previous = store.current_dimension_path()
     load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings)
 
-    # 1. stage the batch once
-    obs_lines = Observation("lines")
-    kind = F.col("line_kind")
+    # 1. stage every line of the new files once (one scan of the lines)
     staged_path = store.part(run_id, "staged")
-    (
-        load.staged.observe(
-            obs_lines,
-            F.count_if(kind == landing.PARSED).alias("rows_read"),
-            F.count_if(kind == landing.MALFORMED).alias("rows_malformed"),
-            F.count_if((kind == landing.PARSED) & quality.is_valid(load.rules)).alias("rows_valid"),
-        )
-        .write.mode("overwrite")
-        .parquet(staged_path)
+    load.staged_all.write.mode("overwrite").parquet(staged_path)
+    load = VisitLoad(
+        landing_files, visit_lines, store.ledger(), store.current_dimension(), settings,
+        staged_all=spark.read.parquet(staged_path),
     )
-    counts = dict(obs_lines.get)
-    staged = spark.read.parquet(staged_path)
-    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings, staged=staged)
+    kind = F.col("line_kind")
+    counts = load.staged.agg(
+        F.count_if(kind == landing.PARSED).alias("rows_read"),
+        F.count_if(kind == landing.MALFORMED).alias("rows_malformed"),
+        F.count_if((kind == landing.PARSED) & quality.is_valid(load.rules)).alias("rows_valid"),
+    ).collect()[0].asDict()
     if stop("stage"):
         return RunResult(run_id, None, counts)
 
@@ -313,9 +309,9 @@ def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | No
         return RunResult(run_id, store.current_dimension_path(), committed=True, already_committed=True)
 
     staged_path = store.part(run_id, "staged")
-    load.staged.write.mode("overwrite").parquet(staged_path)
+    load.staged_all.write.mode("overwrite").parquet(staged_path)
     load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings,
-                     staged=spark.read.parquet(staged_path))
+                     staged_all=spark.read.parquet(staged_path))
 
     day = utc_day(F.col("arrived_at"))
     keys = list(settings.merge.keys)

@@ -19,7 +19,7 @@ from dimloom.plans.settings import LoadSettings
 from dimloom.schema import BATCH_COLUMNS, DIMENSION_SCHEMA, LINEAGE_COLUMNS
 from dimloom.session import scratch_path, tune
 from dimloom.sources.dimension import read_dimension_or_empty
-from dimloom.sources.tables import table_path
+from dimloom.sources.tables import read_table, table_path
 
 
 def tables_config(spark: SparkSession, tables_dir: str, state_dir: str | None = None, **kw) -> PipelineConfig:
@@ -93,8 +93,8 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     tune(spark)
     staged = spark.read.parquet(store.part(cfg.settings.run_id, "staged"))
     load = VisitLoad(
-        spark.read.parquet(cfg.landing_files), spark.read.parquet(cfg.visit_lines),
-        spark.read.parquet(cfg.processed_files), None, cfg.settings, staged=staged,
+        read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "visit_lines"),
+        read_table(spark, tables_dir, "processed_files"), None, cfg.settings, staged_all=staged,
     )
     return load.lineage.select(*BATCH_COLUMNS, *LINEAGE_COLUMNS)
 

@@ -80,6 +80,7 @@ def data_lines(files: DataFrame, visit_lines: DataFrame) -> DataFrame:
 PARSED = "parsed"
 MALFORMED = "malformed"
 EMPTY = "empty"
+HEADER = "header"
 
 
 def _convert(raw: Column, data_type: T.DataType) -> Column:
@@ -94,7 +95,12 @@ def _convert(raw: Column, data_type: T.DataType) -> Column:
     raise ValueError(f"no strict conversion for {data_type.simpleString()}")
 
 
-def stage_lines(tokens: DataFrame, schema: T.StructType = VISIT_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
+def stage_lines(
+    tokens: DataFrame,
+    schema: T.StructType = VISIT_SCHEMA,
+    keep: tuple[str, ...] = (),
+    with_header: bool = False,
+) -> DataFrame:
     """Classify every tokenized line and convert the well-formed ones, in one pass.
 
     ``line_kind`` is ``empty`` (length 0, ignored), ``malformed`` (not exactly
@@ -107,7 +113,8 @@ def stage_lines(tokens: DataFrame, schema: T.StructType = VISIT_SCHEMA, keep: tu
     """
     n = len(schema)
     kind = (
-        F.when(F.length(F.col("line")) == 0, F.lit(EMPTY))
+        F.when(F.lit(with_header) & (F.col("line_no") == 1), F.lit(HEADER))
+        .when(F.length(F.col("line")) == 0, F.lit(EMPTY))
         .when(F.col("field_count") != n, F.lit(MALFORMED))
         .otherwise(F.lit(PARSED))
     )
@@ -117,7 +124,7 @@ def stage_lines(tokens: DataFrame, schema: T.StructType = VISIT_SCHEMA, keep: tu
         "file_name",
         "line_no",
         "line_kind",
-        F.when(F.col("line_kind") == MALFORMED, F.col("line")).alias("line"),
+        F.when(F.col("line_kind").isin(MALFORMED, HEADER), F.col("line")).alias("line"),
         F.when(F.col("line_kind") == MALFORMED, F.col("field_count")).alias("field_count"),
         *keep,
         F.when(parsed, F.col("_raw")).alias("_raw"),
@@ -146,6 +153,17 @@ def stage_lines(tokens: DataFrame, schema: T.StructType = VISIT_SCHEMA, keep: tu
     return fields.select(F.inline(F.array(row)))
 
 
+def header_rows(staged: DataFrame) -> DataFrame:
+    """Header lines of a staged table: ``file_name``, ``header``."""
+    return staged.where(F.col("line_kind") == HEADER).select("file_name", F.col("line").alias("header"))
+
+
+def files_with_staged_status(files: DataFrame, staged: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
+    """As :func:`files_with_status`, with headers read from a staged table."""
+    status = F.when(F.col("header") == F.lit(expected_header), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    return files.join(header_rows(staged), "file_name", "left").withColumn("status", status)
+
+
 def malformed_rows(staged: DataFrame) -> DataFrame:
     """Malformed lines of a staged table: ``file_name``, ``line_no``, ``line``, ``field_count``."""
     return staged.where(F.col("line_kind") == MALFORMED).select("file_name", "line_no", "line", "field_count")
