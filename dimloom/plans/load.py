@@ -72,11 +72,43 @@ CSV_READ_OPTIONS = {**_CSV_COMMON, "multiLine": "true", "nullValue": "\u0000"}
 
 @dataclass
 class RunResult:
+    """What a run did.  ``snapshot`` is the new current part; ``history`` the
+    snapshot's history parts."""
+
     run_id: str
     snapshot: str | None
     audit: dict = field(default_factory=dict)
     committed: bool = False
     already_committed: bool = False
+    history: list = field(default_factory=list)
+
+
+def write_snapshot(
+    spark: SparkSession, tagged: DataFrame, folder: str, spec: dimension.MergeSpec, extra: tuple[str, ...] = ()
+) -> tuple[str, str | None]:
+    """Write a tagged merge result as a current part and a history part.
+
+    Rows closed by this merge, and keyed rows passed through that are not open
+    versions, go to the history part; everything else to the current part.
+    It is one write, partitioned by part, with the part sizes observed on the
+    way.  Returns ``(current, history)`` paths; ``history`` is None when the
+    merge closed nothing.  The current part always exists, possibly empty.
+    """
+    tag = F.col("_tag")
+    closed_now = tag == dimension.TAG_CLOSED
+    passed_closed = (tag == dimension.TAG_BYPASS) & ~dimension.is_current(spec) & F.col(spec.keys[0]).isNotNull()
+    part = F.when(closed_now | passed_closed, F.lit("history")).otherwise(F.lit("current"))
+    sizes = Observation("parts")
+    rows = tagged.select(*DIMENSION_COLUMNS, *extra, part.alias("_part")).observe(
+        sizes,
+        F.count_if(F.col("_part") == "current").alias("current"),
+        F.count_if(F.col("_part") == "history").alias("history"),
+    )
+    rows.write.mode("overwrite").partitionBy("_part").parquet(folder)
+    current, history = f"{folder}/_part=current", f"{folder}/_part=history"
+    if sizes.get["current"] == 0:
+        spark.createDataFrame([], DIMENSION_SCHEMA).write.mode("overwrite").parquet(current)
+    return current, history if sizes.get["history"] > 0 else None
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
@@ -130,19 +162,21 @@ def run_frames(
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}")
     if store.committed(run_id):
-        return RunResult(run_id, store.current_dimension_path(), committed=True, already_committed=True)
+        current, history = store.current_parts()
+        return RunResult(run_id, current, committed=True, already_committed=True, history=history)
 
     def stop(step: str) -> bool:
         return until == step
 
-    previous = store.current_dimension_path()
-    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings)
+    # The merge reads only the current part; history parts are never rewritten.
+    previous, history = store.current_parts()
+    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_part(), settings)
 
     # 1. stage every line of the new files once (one scan of the lines)
     staged_path = store.part(run_id, "staged")
     load.staged_all.write.mode("overwrite").parquet(staged_path)
     load = VisitLoad(
-        landing_files, visit_lines, store.ledger(), store.current_dimension(), settings,
+        landing_files, visit_lines, store.ledger(), store.current_part(), settings,
         staged_all=spark.read.parquet(staged_path),
     )
     kind = F.col("line_kind")
@@ -186,21 +220,24 @@ def run_frames(
             F.count_if(tag == dimension.TAG_CLOSED).alias("rows_updated"),
             F.count_if(tag == dimension.TAG_OVERWRITTEN).alias("rows_overwritten"),
         )
-        tagged.select(*DIMENSION_COLUMNS).write.mode("overwrite").parquet(snapshot_path)
+        snapshot_path, closed_part = write_snapshot(spark, tagged, snapshot_path, settings.merge)
+        history = history + ([closed_part] if closed_part else [])
         merged_counts = dict(obs_merge.get)
         merged_counts["rows_superseded"] = obs_clean.get["n"] - obs_source.get["n"]
     counts.update(merged_counts)
     if stop("snapshot"):
-        return RunResult(run_id, snapshot_path, counts)
+        return RunResult(run_id, snapshot_path, counts, history=history)
 
-    # 5. reports from the new snapshot
-    snapshot = store.spark.read.schema(load.target.schema).parquet(snapshot_path)
+    # 5. reports from the new snapshot (open versions live in the current part)
+    snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path, *history)
+    if settings.report_scope == "current":
+        snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path)
     if publish:
         publish_reports(store, snapshot, settings.report_scope)
     if export:
-        export_csv(snapshot, store.export_dir(run_id))
+        export_csv(spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path, *history), store.export_dir(run_id))
     if stop("reports"):
-        return RunResult(run_id, snapshot_path, counts)
+        return RunResult(run_id, snapshot_path, counts, history=history)
 
     # 6. audit row, once per run id
     record = {
@@ -215,7 +252,7 @@ def run_frames(
     known = store.audit_log().where(F.col("run_id") == run_id).limit(1).count() > 0
     (row.limit(0) if known else row).write.mode("overwrite").parquet(store.part(run_id, "audit"))
     if stop("audit"):
-        return RunResult(run_id, snapshot_path, record)
+        return RunResult(run_id, snapshot_path, record, history=history)
 
     # 7. files consumed by this run
     ledger_rows = load.accepted_files.select(
@@ -224,11 +261,11 @@ def run_frames(
     ledger_rows.write.mode("overwrite").parquet(store.part(run_id, "ledger"))
     n_files = spark.read.parquet(store.part(run_id, "ledger")).count()
     if stop("ledger"):
-        return RunResult(run_id, snapshot_path, record)
+        return RunResult(run_id, snapshot_path, record, history=history)
 
     # 8. commit
-    store.commit(run_id, settings.run_ts, snapshot_path, n_files)
-    return RunResult(run_id, snapshot_path, record, committed=True)
+    store.commit(run_id, settings.run_ts, snapshot_path, n_files, history)
+    return RunResult(run_id, snapshot_path, record, committed=True, history=history)
 
 
 def run_load(
@@ -303,14 +340,15 @@ def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | No
     settings = config.settings
     landing_files = spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files)
     visit_lines = spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines)
-    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings)
+    previous, history = store.current_parts()
+    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_part(), settings)
     run_id = run_id or f"replay-{settings.run_id}"
     if store.committed(run_id):
-        return RunResult(run_id, store.current_dimension_path(), committed=True, already_committed=True)
+        return RunResult(run_id, previous, committed=True, already_committed=True, history=history)
 
     staged_path = store.part(run_id, "staged")
     load.staged_all.write.mode("overwrite").parquet(staged_path)
-    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_dimension(), settings,
+    load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_part(), settings,
                      staged_all=spark.read.parquet(staged_path))
 
     day = utc_day(F.col("arrived_at"))
@@ -327,22 +365,29 @@ def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | No
         "_day",
     )
     tagged = replay_ops.replay_tagged(source_days, load.target, "_day", settings.merge)
-    snapshot_path = store.part(run_id, "dimension")
-    # The snapshot keeps the replay's change tags next to the dimension
-    # columns; readers use the declared schema and never see them.
-    tagged.write.mode("overwrite").parquet(snapshot_path)
+    folder = store.part(run_id, "dimension")
+    # The snapshot parts keep the replay's change tags next to the dimension
+    # columns; readers use the declared schema and never see them.  Rows the
+    # replay closed go to its history part.
+    replayed = tagged.withColumn("_was", F.col("_tag")).withColumn(
+        "_tag", F.when(F.col("_closed").isNotNull(), F.lit(dimension.TAG_CLOSED)).otherwise(F.col("_tag"))
+    )
+    snapshot_path, closed_part = write_snapshot(
+        spark, replayed, folder, settings.merge, extra=("_was", "_day", "_closed", "_live")
+    )
+    history = history + ([closed_part] if closed_part else [])
 
-    audit = _replay_audit(spark, load, cleansed, latest, source_days, snapshot_path, settings)
+    audit = _replay_audit(spark, load, cleansed, latest, source_days, folder, settings)
     known = store.audit_log().select("run_id")
     audit.join(known, "run_id", "left_anti").write.mode("overwrite").parquet(store.part(run_id, "audit"))
     load.accepted_files.select("file_name", utc_midnight(day).alias("processed_at")).write.mode(
         "overwrite"
     ).parquet(store.part(run_id, "ledger"))
     n_files = spark.read.parquet(store.part(run_id, "ledger")).count()
-    snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path)
+    snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path, *history)
     publish_reports(store, snapshot, settings.report_scope)
-    store.commit(run_id, settings.run_ts, snapshot_path, n_files)
-    return RunResult(run_id, snapshot_path, committed=True)
+    store.commit(run_id, settings.run_ts, snapshot_path, n_files, history)
+    return RunResult(run_id, snapshot_path, committed=True, history=history)
 
 
 def _replay_audit(spark, load, cleansed, latest, source_days, snapshot_path, settings) -> DataFrame:
@@ -370,7 +415,7 @@ def _replay_audit(spark, load, cleansed, latest, source_days, snapshot_path, set
         F.count_if(F.col("count") > 1).alias("_dup")
     )
     keys = list(settings.merge.keys)
-    tags = spark.read.parquet(snapshot_path).select(*keys, "_tag", "_day", "_closed", "_live")
+    tags = spark.read.parquet(snapshot_path).select(*keys, F.col("_was").alias("_tag"), "_day", "_closed", "_live")
     opened = tags.where(F.col("_tag") == dimension.TAG_INSERTED).groupBy(F.col("_day").alias("d")).agg(
         F.count(F.lit(1)).alias("rows_inserted")
     )

@@ -61,7 +61,7 @@ def test_first_load_then_repeat_then_empty_run(spark, folder):
                                  "b.csv": [EXPECTED_HEADER, visit(3, "30.00")]})
     cfg = config(folder, f"{folder}/state", dimension=f"{folder}/no_such_dimension")
     first = run_load(spark, cfg, run_id="r1", run_ts=day(1), as_of=day(1).date())
-    dim = spark.read.parquet(first.snapshot)
+    dim = store_of(spark, cfg).current_dimension()
     assert dim.count() == 3 and dim.where("is_current = 'Y'").count() == 3
     assert first.audit["rows_inserted"] == 3 and first.audit["rows_read"] == 3
 
@@ -88,7 +88,8 @@ def test_stop_then_retry_equals_clean_run(spark, folder, step):
     store = store_of(spark, cfg)
     assert store.ledger().count() == 0 and store.audit_log().count() == 0
     retried = run_load(spark, cfg, run_id="r1", run_ts=day(1), as_of=day(1).date())
-    assert rows_of(spark, retried.snapshot) == rows_of(spark, clean.snapshot)
+    clean_store = store_of(spark, config(folder, f"{folder}/clean"))
+    assert sorted(map(tuple, store.current_dimension().collect())) == sorted(map(tuple, clean_store.current_dimension().collect()))
     assert store.audit_log().where("run_id = 'r1'").count() == 1
     assert [r.file_name for r in store.ledger().collect()] == ["a.csv"]
     assert rows_of(spark, store.part("r1", "quarantine")) == rows_of(spark, store_of(spark, config(folder, f"{folder}/clean")).part("r1", "quarantine"))
@@ -125,6 +126,9 @@ def test_successive_changes_make_contiguous_versions(spark, folder):
     assert [v[3] for v in versions] == ["N", "N", "N", "Y"]
     assert versions[-1][2] == Decimal("13.00")
     assert integrity_problems(dim).count() == 0
+    # Only the open version is in the current part; each run added one closed version.
+    current, history = store_of(spark, cfg).current_parts()
+    assert spark.read.parquet(current).count() == 1 and len(history) == 3
 
 
 def test_unreadable_target_is_an_error(spark, folder):
@@ -147,8 +151,9 @@ def test_csv_export_round_trip(spark, folder):
     cfg = config(folder, f"{folder}/state", export=True)
     result = run_load(spark, cfg, run_id="r1", run_ts=dt.datetime(2024, 7, 1, 1, 2, 3, 456789, tzinfo=UTC), as_of=day(1).date())
     store = store_of(spark, cfg)
+    assert result.committed
     back = read_csv_export(spark, store.export_dir("r1"))
-    original = spark.read.parquet(result.snapshot)
+    original = store.current_dimension()
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, original.collect()), key=str)
     assert back.where(F.col("patient_name") == "").count() == 0  # "" was NULL in the file
     extra = spark.createDataFrame([("a\nb", ""), (None, " x ")], "s string, t string")
