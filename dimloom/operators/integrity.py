@@ -4,7 +4,10 @@ Problems reported per key: ``null_key``, ``several_current``, ``no_current``,
 ``open_closed``, ``overlap`` and ``gap``.  The per-key counts are one grouped
 aggregate.  The sequence checks (overlap and gap) compare each version with
 its neighbours in start order; they use a window partitioned by key, whose
-frames stream through the sorted versions without buffering a whole key.
+frames stream through the sorted versions without buffering a whole key.  A
+key gains at most one version per load (the merge source has one row per
+key), so the rows of one window partition are bounded by the number of loads,
+not by the data volume, even for a key that is on a large share of the lines.
 """
 
 from __future__ import annotations

@@ -29,6 +29,7 @@ class PipelineConfig:
     audit_log: str | None = None
     settings: LoadSettings = field(default_factory=LoadSettings)
     export_csv: bool = False
+    landing_dir: str | None = None
 
 
 def _cleanse(t: dict[str, Any]) -> CleanseSpec:
@@ -76,9 +77,11 @@ def config_from_dict(doc: dict[str, Any]) -> PipelineConfig:
         cleanse=_cleanse(doc.get("transformations", {})),
         report_scope=doc.get("reports", {}).get("scope", "current"),
     )
+    landing_dir = sources.get("landing_dir")
     return PipelineConfig(
-        landing_files=loc("landing_files"),
-        visit_lines=loc("visit_lines"),
+        landing_files=loc("landing_files", required=landing_dir is None),
+        visit_lines=loc("visit_lines", required=landing_dir is None),
+        landing_dir=landing_dir,
         processed_files=loc("processed_files"),
         dimension=loc("dim_visits", required=False),
         audit_log=loc("audit_log", required=False),

@@ -282,11 +282,23 @@ def run_load(
     if changes:
         settings = replace(settings, **changes)
     store = store_of(spark, config)
-    landing_files = spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files)
-    visit_lines = spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines)
+    landing_files, visit_lines = landing_tables(spark, config)
     return run_frames(spark, store, landing_files, visit_lines, settings, until=until, export=config.export_csv)
 
 
+def landing_tables(spark: SparkSession, config: PipelineConfig) -> tuple[DataFrame, DataFrame]:
+    """The landing file list and lines: from the configured landing directory
+    (files ending in the configured suffix), else from the two tables."""
+    if config.landing_dir:
+        from dimloom.sources.directory import read_landing_dir
+
+        return read_landing_dir(spark, config.landing_dir, f"*{config.settings.suffix}")
+    return (
+        spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files),
+        spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines),
+    )
+
+
 def store_of(spark: SparkSession, config: PipelineConfig) -> SnapshotStore:
     return SnapshotStore(spark, config.state_dir, config.dimension, config.processed_files, config.audit_log)
 
@@ -299,8 +311,7 @@ def replay_by_daily_loads(spark: SparkSession, config: PipelineConfig) -> list[R
     :func:`replay_history` for the one-pass form.
     """
     store = store_of(spark, config)
-    landing_files = spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files)
-    visit_lines = spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines)
+    landing_files, visit_lines = landing_tables(spark, config)
     probe = VisitLoad(landing_files, visit_lines, store.ledger(), None, config.settings)
     day = utc_day(F.col("arrived_at"))
     # One row per arrival day: bounded by the calendar, not by the data.
@@ -338,8 +349,7 @@ def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | No
     tune(spark)
     store = store_of(spark, config)
     settings = config.settings
-    landing_files = spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files)
-    visit_lines = spark.read.schema(VISIT_LINES_SCHEMA).parquet(config.visit_lines)
+    landing_files, visit_lines = landing_tables(spark, config)
     previous, history = store.current_parts()
     load = VisitLoad(landing_files, visit_lines, store.ledger(), store.current_part(), settings)
     run_id = run_id or f"replay-{settings.run_id}"

@@ -160,3 +160,25 @@ def test_csv_export_round_trip(spark, folder):
     load_plan.export_csv(extra, f"{folder}/extra")
     got = spark.read.options(**load_plan.CSV_READ_OPTIONS).schema("s string, t string").csv(f"{folder}/extra").collect()
     assert sorted(map(tuple, got), key=str) == sorted([("a\nb", ""), (None, " x ")], key=str)
+
+
+def test_load_from_a_landing_directory(spark, folder):
+    # Made-up files written as real files; the same content as tables.
+    files = {"a.csv": [EXPECTED_HEADER, visit(1, "10.00"), "", visit(2, "x")], "b.CSV": [EXPECTED_HEADER, visit(3, "1")],
+             "c.csv": [EXPECTED_HEADER, visit(3, "3.00")]}
+    landing = f"{folder}/landing"
+    os.makedirs(landing)
+    for i, (name, body) in enumerate(files.items()):
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in body))
+        os.utime(f"{landing}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    write_tables(spark, folder, files)
+    from_tables = config(folder, f"{folder}/t")
+    from_dir = PipelineConfig(**{**from_tables.__dict__, "state_dir": f"{folder}/d", "landing_dir": landing})
+    a = run_load(spark, from_tables, run_id="r1", run_ts=day(1), as_of=day(1).date())
+    b = run_load(spark, from_dir, run_id="r1", run_ts=day(1), as_of=day(1).date())
+    cols = ["patient_id", "treatment_cost", "is_current"]
+    assert sorted(map(tuple, store_of(spark, from_dir).current_dimension().select(cols).collect())) == sorted(
+        map(tuple, store_of(spark, from_tables).current_dimension().select(cols).collect())
+    )
+    assert {k: v for k, v in b.audit.items() if k.startswith("rows")} == {k: v for k, v in a.audit.items() if k.startswith("rows")}
