@@ -16,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import utc_day
 from dimloom.operators import audit, cleanse, dimension, integrity, reports
 from dimloom.operators.dimension import MergeSpec
 from dimloom.plans.batch import VisitLoad, arrival_order
@@ -421,3 +422,34 @@ def append_audit_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit log with one row per run id (the latest)."""
     return audit.latest_per_run(read_table(spark, tables_dir, "audit_log"))
+
+
+# -- follow-up reports on a batch --------------------------------------------------
+def quarantine_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per file and failed rule, for the data owners' follow-up.
+
+    One row per (file_name, rule) with the number of quarantined rows of that
+    file failing that rule; a row failing two rules counts under both.
+    """
+    q = visit_load(spark, tables_dir, with_target=False).quarantine
+    return (
+        q.select("file_name", F.explode("failed_rules").alias("rule"))
+        .groupBy("file_name", "rule")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    )
+
+
+def late_visit_rows(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Valid rows whose visit happened at least ``days`` days before their file
+    arrived (late-arriving visits), counted per file with the oldest visit.
+
+    One row per accepted new file with at least one late row: file_name,
+    arrived_at, late_rows, oldest_visit.
+    """
+    load = visit_load(spark, tables_dir, with_target=False)
+    rows = load.valid_with_files
+    arrival_day = utc_day(F.col("arrived_at"))
+    late = rows.where(F.datediff(arrival_day, F.col("visit_date")) >= days)
+    return late.groupBy("file_name", "arrived_at").agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_rows"), F.min("visit_date").alias("oldest_visit")
+    )

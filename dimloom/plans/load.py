@@ -28,6 +28,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.functions.dates import utc_day, utc_midnight
 from dimloom.operators import dimension, quality, reports
 from dimloom.operators import cleanse as cleanse_ops
 from dimloom.operators import replay as replay_ops
@@ -325,16 +326,6 @@ def replay_by_daily_loads(spark: SparkSession, config: PipelineConfig) -> list[R
     return results
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def utc_midnight(day: Column) -> Column:
-    """Midnight UTC of a day, as a timestamp."""
-    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(86_400_000_000))
-
-
 def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | None = None) -> RunResult:
     """Replay the accepted new files as if one load ran per UTC arrival day, in
     one set-based pass (see :mod:`dimloom.operators.replay`).

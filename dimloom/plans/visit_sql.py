@@ -424,3 +424,15 @@ UNION ALL
 SELECT file_name, TIMESTAMP '2024-07-01 00:00:00' FROM accepted
 """
 LOAD_TARGET_DIMENSION_SQL = f"SELECT {_DIM} FROM dim_visits"
+QUARANTINE_BY_RULE_SQL = f"""
+WITH q AS ({QUARANTINE_INVALID_ROWS_SQL})
+SELECT file_name, rule, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT file_name, unnest(failed_rules) AS rule FROM q)
+GROUP BY file_name, rule
+"""
+LATE_VISIT_ROWS_SQL = BATCH_CTES + """
+SELECT file_name, arrived_at, CAST(count(*) AS BIGINT) AS late_rows, min(visit_date) AS oldest_visit
+FROM valid_f
+WHERE date_diff('day', visit_date, CAST(arrived_at AS DATE)) >= 180
+GROUP BY file_name, arrived_at
+"""

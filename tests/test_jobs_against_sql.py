@@ -56,6 +56,8 @@ CASES = {
     "reports_all_versions": visit_sql.REPORTS_ALL_VERSIONS_SQL,
     "audit_record": visit_sql.AUDIT_RECORD_SQL,
     "append_audit_row": visit_sql.APPEND_AUDIT_ROW_SQL,
+    "quarantine_by_rule": visit_sql.QUARANTINE_BY_RULE_SQL,
+    "late_visit_rows": visit_sql.LATE_VISIT_ROWS_SQL,
 }
 
 FOLDERS = ["sf0.001", "odd"]
