@@ -123,47 +123,58 @@ def _status(count: Column) -> Column:
     return F.when(count > 0, F.lit("FAIL")).otherwise(F.lit("PASS"))
 
 
+def _result_rows(values: Sequence[tuple[int, Check, Column]]) -> Column:
+    return F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_pos"),
+                F.lit(c.test_name).alias("TEST_NAME"),
+                F.lit(c.field).alias("FIELD_NAME"),
+                v.cast("bigint").alias("FAILED_COUNT"),
+            )
+            for i, c, v in values
+        ]
+    )
+
+
 def check_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One result row per check, in the order given.
 
     Columns: ``TEST_NAME``, ``FIELD_NAME``, ``STATUS``, ``FAILED_COUNT``.  An
     empty input gives zero counts and ``PASS``.
+
+    With at most one uniqueness check, everything comes from one pass: rows
+    are grouped by the unique field with per-group counts of each failing
+    condition (combined map-side), and one global aggregate reads those
+    groups.  Otherwise each uniqueness check is its own grouped aggregate.
     """
-    parts: list[DataFrame] = []
     counts = [(i, c) for i, c in enumerate(checks) if c.kind == "count"]
-    if counts:
-        agg = df.agg(*[F.count_if(c.failing).alias(f"_c{i}") for i, c in counts])
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("_pos"),
-                    F.lit(c.test_name).alias("TEST_NAME"),
-                    F.lit(c.field).alias("FIELD_NAME"),
-                    F.col(f"_c{i}").cast("bigint").alias("FAILED_COUNT"),
-                )
-                for i, c in counts
-            ]
-        )
-        parts.append(agg.select(F.inline(rows)))
-    for i, c in enumerate(checks):
-        if c.kind == "unique":
-            dup = (
-                df.groupBy(c.field)
-                .count()
-                .agg(F.count_if(F.col("count") > 1).cast("bigint").alias("FAILED_COUNT"))
-                .select(
-                    F.lit(i).alias("_pos"),
-                    F.lit(c.test_name).alias("TEST_NAME"),
-                    F.lit(c.field).alias("FIELD_NAME"),
-                    "FAILED_COUNT",
-                )
-            )
-            parts.append(dup)
-        elif c.kind != "count":
+    uniques = [(i, c) for i, c in enumerate(checks) if c.kind == "unique"]
+    for c in checks:
+        if c.kind not in ("count", "unique"):
             raise ValueError(f"unknown check kind {c.kind!r}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if len(uniques) == 1:
+        u_pos, u = uniques[0]
+        groups = df.groupBy(u.field).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(c.failing).alias(f"_c{i}") for i, c in counts]
+        )
+        totals = groups.agg(
+            F.count_if(F.col("_n") > 1).alias("_u"),
+            *[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i, _ in counts],
+        )
+        values = [(u_pos, u, F.col("_u"))] + [(i, c, F.col(f"_c{i}")) for i, c in counts]
+        out = totals.select(F.inline(_result_rows(values)))
+    else:
+        parts: list[DataFrame] = []
+        if counts:
+            agg = df.agg(*[F.count_if(c.failing).alias(f"_c{i}") for i, c in counts])
+            parts.append(agg.select(F.inline(_result_rows([(i, c, F.col(f"_c{i}")) for i, c in counts]))))
+        for i, c in uniques:
+            dup = df.groupBy(c.field).count().agg(F.count_if(F.col("count") > 1).alias("_u"))
+            parts.append(dup.select(F.inline(_result_rows([(i, c, F.col("_u"))]))))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
     return (
         out.withColumn("STATUS", _status(F.col("FAILED_COUNT")))
         .orderBy("_pos")
