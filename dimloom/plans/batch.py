@@ -21,7 +21,7 @@ from dimloom.plans.settings import LoadSettings
 from dimloom.schema import BATCH_COLUMNS, LINEAGE_COLUMNS, VISIT_COLUMNS, VISIT_SCHEMA
 from dimloom.sources import landing
 
-# Per-line columns the batch carries beyond the contract columns: the file's
+# Per-line columns the batch carries beyond the batch columns: the file's
 # URI (for lineage) and its arrival time (to order copies and versions).
 FILE_COLUMNS = ("file_path", "arrived_at")
 

@@ -87,7 +87,7 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_rows_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch minus valid rows as sets (the original job's invalid output)."""
+    """Batch minus valid rows as sets: identical bad rows collapse to one."""
     return visit_load(spark, tables_dir, with_target=False).invalid_distinct
 
 
@@ -318,7 +318,7 @@ def scd2_versioning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.merged_tagged(spec=spec).drop("_tag")
 
 
-def scd2_reference_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scd2_lossy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 versioning with NULL changes ignored and older history of changed keys dropped."""
     load = visit_load(spark, tables_dir)
     spec = replace(load.settings.merge, type1=(), null_safe=False, keep_history=False)

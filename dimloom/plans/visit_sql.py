@@ -285,7 +285,7 @@ SELECT {_VISIT}, {_RUN_TS}, file_path, CAST(NULL AS DATE), CAST(NULL AS DATE), C
 SCD_HYBRID_MERGE_SQL = BATCH_CTES + _merge("source", _DISTINCT_T1, _DISTINCT_T2)
 SCD2_VERSIONING_SQL = BATCH_CTES + _merge("source", None, _DISTINCT_T2)
 VISITS_ETL_RUN_SQL = BATCH_CTES + _merge("cleansed_source", _DISTINCT_T1, _DISTINCT_T2)
-SCD2_REFERENCE_MODE_SQL = BATCH_CTES + f"""
+SCD2_LOSSY_SQL = BATCH_CTES + f"""
 , ver_keys AS (
   SELECT DISTINCT t.patient_id FROM cur t JOIN source s ON s.patient_id = t.patient_id
   WHERE coalesce(t.treatment_cost <> s.treatment_cost, FALSE)

@@ -26,6 +26,7 @@ def dec(x):
 
 @pytest.fixture(scope="module")
 def frames(spark):
+    # Made-up target versions and source rows covering the eight merge cases.
     target = [
         (1, "A", "X", dec(100), D("2024-02-01"), None, "Y"),
         (2, "A", "X", dec(100), D("2024-02-01"), None, "Y"),
@@ -91,7 +92,7 @@ def test_hybrid(frames):
     assert set(current.values()) == {1}
 
 
-def test_reference_mode(frames):
+def test_lossy_type2_mode(frames):
     source, target = frames
     spec = MergeSpec(keys=("id",), type1=(), type2=("cost",), null_safe=False, keep_history=False)
     tagged = dimension.merge_tagged(source, target, AS_OF, spec)

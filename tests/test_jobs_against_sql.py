@@ -45,7 +45,7 @@ CASES = {
     "scd_hybrid_merge": visit_sql.SCD_HYBRID_MERGE_SQL,
     "scd1_upsert": visit_sql.SCD1_UPSERT_SQL,
     "scd2_versioning": visit_sql.SCD2_VERSIONING_SQL,
-    "scd2_reference_mode": visit_sql.SCD2_REFERENCE_MODE_SQL,
+    "scd2_lossy": visit_sql.SCD2_LOSSY_SQL,
     "initial_load": visit_sql.INITIAL_LOAD_SQL,
     "doctor_revenue": visit_sql.DOCTOR_REVENUE_SQL,
     "disease_revenue": visit_sql.DISEASE_REVENUE_SQL,

@@ -9,7 +9,7 @@ from dimloom.plans import jobs
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 LAZY_JOBS = [
     "parse_visit_lines", "valid_rows", "quarantine_invalid_rows", "dq_validate_batch", "latest_per_key",
-    "cleanse_batch", "scd_hybrid_merge", "scd1_upsert", "scd2_reference_mode", "running_revenue",
+    "cleanse_batch", "scd_hybrid_merge", "scd1_upsert", "scd2_lossy", "running_revenue",
     "report_order", "dimension_integrity_check", "audit_record", "per_file_load_summary",
 ]
 
