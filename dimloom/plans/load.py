@@ -39,11 +39,13 @@ from dimloom.plans.config import PipelineConfig
 from dimloom.plans.settings import LoadSettings
 from dimloom.plans.store import SnapshotStore
 from dimloom.schema import (
+    AUDIT_RECORD_SCHEMA,
     BATCH_COLUMNS,
-    DIMENSION_SCHEMA,
     DIMENSION_COLUMNS,
+    DIMENSION_SCHEMA,
     LANDING_FILES_SCHEMA,
     LINEAGE_COLUMNS,
+    PROCESSED_FILES_SCHEMA,
     VISIT_LINES_SCHEMA,
 )
 from dimloom.session import tune
@@ -462,3 +464,34 @@ def _replay_audit(spark, load, cleansed, latest, source_days, snapshot_path, set
         (n("_c") - n("_l")).alias("rows_superseded"),
         (n("_ow1") + n("_ow2")).alias("rows_overwritten"),
     )
+
+
+def compact_history(spark: SparkSession, config: PipelineConfig, run_id: str, files: int | None = None) -> RunResult:
+    """Rewrite the history parts of the newest snapshot as one part.
+
+    Each load appends one small history part; compaction, run now and then,
+    rewrites them into ``files`` files (default: Spark's shuffle partition
+    count) ordered by key and start date, and commits a maintenance run that
+    keeps the current part as it is.  Rows are unchanged.  Safe to retry: the
+    run id is committed once.
+    """
+    store = store_of(spark, config)
+    if store.committed(run_id):
+        current, history = store.current_parts()
+        return RunResult(run_id, current, committed=True, already_committed=True, history=history)
+    current, history = store.current_parts()
+    if len(history) < 2:
+        return RunResult(run_id, current, history=history)
+    spec = config.settings.merge
+    rows = spark.read.schema(DIMENSION_SCHEMA).parquet(*history)
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = store.part(run_id, "history")
+    rows.repartitionByRange(n, *spec.keys, spec.start).sortWithinPartitions(*spec.keys, spec.start).write.mode(
+        "overwrite"
+    ).parquet(target)
+    # A maintenance run consumes no files and adds no audit row.
+    spark.createDataFrame([], PROCESSED_FILES_SCHEMA).write.mode("overwrite").parquet(store.part(run_id, "ledger"))
+    spark.createDataFrame([], AUDIT_RECORD_SCHEMA).write.mode("overwrite").parquet(store.part(run_id, "audit"))
+    latest = store.markers()[-1]
+    store.commit(run_id, latest.run_ts, current, 0, [target])
+    return RunResult(run_id, current, committed=True, history=[target])

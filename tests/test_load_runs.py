@@ -182,3 +182,31 @@ def test_load_from_a_landing_directory(spark, folder):
         map(tuple, store_of(spark, from_tables).current_dimension().select(cols).collect())
     )
     assert {k: v for k, v in b.audit.items() if k.startswith("rows")} == {k: v for k, v in a.audit.items() if k.startswith("rows")}
+
+
+def test_compact_history_keeps_rows(spark, folder):
+    from dimloom.plans.load import compact_history
+
+    state = f"{folder}/state"
+    for n, cost in enumerate(["10.00", "11.00", "12.00"], start=1):
+        sub = f"{folder}/in{n}"
+        write_tables(spark, sub, {f"d{n}.csv": [EXPECTED_HEADER, visit(1, cost), visit(2, cost)]})
+        cfg = PipelineConfig(**{**config(sub, state).__dict__, "processed_files": f"{folder}/in1/processed_files.parquet"})
+        run_load(spark, cfg, run_id=f"r{n}", run_ts=day(n), as_of=day(n).date())
+    store = store_of(spark, cfg)
+    before = sorted(map(tuple, store.current_dimension().collect()))
+    ledger, audit = store.ledger().count(), store.audit_log().count()
+    assert len(store.current_parts()[1]) == 2
+    result = compact_history(spark, cfg, "compact-1", files=1)
+    assert result.committed and len(store.current_parts()[1]) == 1
+    assert sorted(map(tuple, store.current_dimension().collect())) == before
+    assert store.ledger().count() == ledger and store.audit_log().count() == audit
+    assert compact_history(spark, cfg, "compact-1").already_committed
+    # Loads go on after compaction.
+    sub = f"{folder}/in4"
+    write_tables(spark, sub, {"d4.csv": [EXPECTED_HEADER, visit(1, "13.00")]})
+    cfg = PipelineConfig(**{**config(sub, state).__dict__, "processed_files": f"{folder}/in1/processed_files.parquet"})
+    run_load(spark, cfg, run_id="r4", run_ts=day(4), as_of=day(4).date())
+    dim = store.current_dimension()
+    assert dim.count() == len(before) + 1
+    assert integrity_problems(dim).count() == 0
