@@ -192,12 +192,13 @@ class VisitLoad:
         """One row per new file: status, lines_total, rows_parsed,
         rows_malformed, rows_valid, rows_invalid (zeros for rejected files)."""
         fs = self.files_status.select("file_name", "status")
-        totals = (
-            self.visit_lines.select("file_name")
-            .join(fs.select("file_name"), "file_name", "left_semi")
-            .groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("lines_total"))
+        # A saved copy of every line of the new files already holds the totals.
+        lines = (
+            self._staged_all.select("file_name")
+            if self._staged_all is not None
+            else self.visit_lines.select("file_name").join(fs.select("file_name"), "file_name", "left_semi")
         )
+        totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_total"))
         kind = F.col("line_kind")
         parsed = kind == landing.PARSED
         per_file = self.staged.groupBy("file_name").agg(

@@ -93,6 +93,9 @@ def test_stop_then_retry_equals_clean_run(spark, folder, step):
     assert store.audit_log().where("run_id = 'r1'").count() == 1
     assert [r.file_name for r in store.ledger().collect()] == ["a.csv"]
     assert rows_of(spark, store.part("r1", "quarantine")) == rows_of(spark, store_of(spark, config(folder, f"{folder}/clean")).part("r1", "quarantine"))
+    summary = spark.read.parquet(store.part("r1", "file_summary")).collect()
+    assert [(r.file_name, r.status, r.lines_total, r.rows_parsed, r.rows_malformed, r.rows_valid, r.rows_invalid)
+            for r in summary] == [("a.csv", "accepted", 5, 3, 1, 2, 1)]
 
 
 def test_failure_before_commit_records_nothing(spark, folder, monkeypatch):
