@@ -50,17 +50,19 @@ def build_session(master: str | None = None, app_name: str = "dimloom", **conf:
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs: the session's
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``, which must be storage that every executor can reach.
 
-    On a cluster this must name storage every executor can reach.  Only when it
-    is unset (a local session) is a fresh local folder made and set.
+    A local session without the setting gets a new local folder; a session on a
+    cluster without it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="dimloom-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    if base:
+        return base.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimloom-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
