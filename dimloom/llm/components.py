@@ -2,38 +2,58 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.saved import saved
 
+STEPS = 2  # each doubles how far a node follows in a round
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: long); a component is named by one of its nodes.
 
-    Each round, every node joins the neighbour that ranks first in that
-    round's random order, and links are redrawn between the joined groups.
-    Groups shrink by a constant factor a round whatever the graph's shape, so
-    a chain of n nodes takes about log n rounds.  A node with very many links
-    is aggregated in every task before the shuffle.  Self-links and repeated
-    links are fine; nulls are not linked to anything.
+    Each round, every node joins the neighbour that ranks first in that round's
+    random order, follows where that neighbour went for a few steps, and links
+    are redrawn between the joined groups.  Groups shrink by a constant factor
+    a round whatever the graph's shape, so a chain of n nodes takes about log n
+    rounds.  A node with very many links is aggregated in every task before the
+    shuffle.  Self-links and repeated links are fine; nulls are not linked to
+    anything.
     """
     links = links.select("a", "b").where("a is not null and b is not null")
-    groups = saved(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component")), "groups")
-    links = saved(links.where("a <> b").distinct(), "links")
+    links = saved(links.distinct(), "links")
+    groups = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    links = links.where("a <> b")
     turn = 0
     while not links.isEmpty():
         turn += 1
-        rank = F.struct(F.xxhash64(F.lit(turn), "to").alias("order"), F.col("to").alias("into"))
-        both = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("to")), F.struct(F.col("b").alias("node"), F.col("a").alias("to")), F.struct(F.col("a").alias("node"), F.col("a").alias("to")), F.struct(F.col("b").alias("node"), F.col("b").alias("to")))).alias("x")).select("x.*")
-        joined = saved(both.groupBy("node").agg(F.min(rank).alias("best")).select("node", "best.into"), "joined")
-        groups = saved(
-            groups.join(joined.withColumnRenamed("node", "component"), "component", "left").select("node", F.coalesce("into", "component").alias("component")),
-            "groups",
-        )
-        a, b = joined.select(F.col("node").alias("a"), F.col("into").alias("into_a")), joined.select(F.col("node").alias("b"), F.col("into").alias("into_b"))
-        links = saved(
-            links.join(a, "a").join(b, "b").where("into_a <> into_b").select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct(),
-            "links",
-        )
-    return groups
+        a, b = F.col("a"), F.col("b")
+        ends = [F.struct(x.alias("node"), y.alias("to")) for x, y in ((a, b), (b, a), (a, a), (b, b))]
+        first = F.min(F.struct(F.xxhash64(F.lit(turn), "to").alias("rank"), F.col("to").alias("into")))
+        joined = links.select(F.explode(F.array(*ends)).alias("end")).select("end.*").groupBy("node").agg(first.alias("first")).select("node", "first.into")
+        joined = saved(joined, "joined")
+        for _ in range(STEPS):
+            further = joined.select(F.col("node").alias("into"), F.col("into").alias("further"))
+            joined = joined.join(further, "into").select("node", F.col("further").alias("into"))
+        joined = saved(joined, "joined")
+        groups = groups.join(joined.withColumnRenamed("node", "component"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+        into_a, into_b = (joined.select(F.col("node").alias(x), F.col("into").alias(f"into_{x}")) for x in "ab")
+        links = links.join(into_a, "a").join(into_b, "b").where("into_a <> into_b")
+        links = saved(links.select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct(), "links")
+    return saved(groups, "groups")
+
+
+def spanning(n: int, links: np.ndarray) -> np.ndarray:
+    """Those of the links (rows of two positions below n) that first connect two groups."""
+    group, kept = list(range(n)), []
+    for at, (a, b) in enumerate(links.tolist()):
+        while group[a] != a:
+            group[a] = a = group[group[a]]
+        while group[b] != b:
+            group[b] = b = group[group[b]]
+        if a != b:
+            group[a] = b
+            kept.append(at)
+    return links[kept]

@@ -12,11 +12,11 @@ The join works in the metric space of shingle sets, whose distance |x - y| +
    of shingles by hash bucket) bound the overlap of a pair from above; only
    pairs within that bound have their whole sets intersected.
 3. *Recursion.*  A region with more documents than pivots, whose documents are
-   not yet all connected, is split into the Voronoi regions of its pivots by
-   the distance of outlines.  The triangle inequality tells which further
-   regions a boundary document must be copied to so that no link is lost.  The
-   next level draws more pivots, and a region no larger than the number drawn
-   is compared completely, which ends the recursion.
+   not yet all connected, is split again: each document goes to the region of a
+   pivot near it by the distance of outlines, and the triangle inequality tells
+   which boundary documents must be copied to further regions so that no link is
+   lost.  These regions are compared completely, in squares of bounded size, and
+   only return links that connect groups.
 
 Documents with equal shingle sets are one node throughout, so thousands of
 copies cost no more than one.
@@ -27,18 +27,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.components import components
+from dimloom.llm.components import components, spanning
 from dimloom.llm.saved import saved
 from dimloom.llm.words import blocks, mix, shingle_sets
 
 SLOT_BITS = 18  # shingle counts are kept by hash slot: 2**18 numbers at any size of the corpus
 OUTLINE = 128  # hash buckets of an outline
-FIRST_PIVOTS = 8  # pivots drawn in a region at the first level; eight times as many at each further one
-RADIUS = 3  # a Voronoi region reaches this many times the largest distance of a link
+PIVOTS = 8  # documents drawn as pivots in a region
+BLOCK = 1000  # documents on either side of a square
+RADIUS = 3  # a pivot's region reaches this many times the largest distance of a link
 FILTER_BITS = 22
 
 
@@ -155,23 +157,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     members = nodes.select(F.explode("rare").alias("region"), "node")
     shared = members.groupBy("region").count().where("count > 1").select("region")
     members = saved(members.join(shared, "region"), "members")
-    links = groups = described.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    groups = groups.toDF("node", "component")
-    drawn = FIRST_PIVOTS
-    while not members.isEmpty():
-        open_regions = saved(_open_regions(members, groups), "regions")
-        pivots = open_regions.where(_chosen(drawn)).select("region", F.col("node").alias("pivot"), F.col("component").alias("other"))
-        pairs = open_regions.join(pivots, "region").where("component <> other").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        pairs = saved(_apart(pairs, nodes, "a", "b").where(_within(percent)).select("a", "b"), "pairs")
-        if not pairs.isEmpty():
-            links = links.unionByName(saved(_links(texts, nodes, pairs, width, percent), "links"))
-            groups = components(links)
-        unfinished = open_regions.where(F.col("outside") > drawn).select("region", "node")
-        unfinished = _open_regions(unfinished, groups).select("region", "node")
-        pivots = pivots.select("region", "pivot")
-        whole = unfinished.join(pivots, "region", "left_anti")  # by chance, no pivot was drawn
-        members = saved(_split(unfinished.join(pivots, "region"), nodes, percent).union(whole), "members")
-        drawn *= 8
+    groups = described.select("node", F.col("node").alias("component")).limit(0)
+    regions = saved(_open_regions(members, groups), "regions")
+    pivots = regions.where(_chosen()).select("region", F.col("node").alias("pivot"))
+    pairs = regions.join(pivots, "region").where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    pairs = saved(_apart(pairs, nodes, "a", "b").where(_within(percent)).select("a", "b"), "pairs")
+    links = saved(_links(texts, nodes, pairs, width, percent), "links")
+    groups = components(links)
+    unfinished = _open_regions(regions.where(F.col("outside") > PIVOTS).select("region", "node"), groups).select("region", "node")
+    split = saved(_open_regions(_split(unfinished, pivots, nodes, percent), groups), "split")
+    if not split.isEmpty():
+        sets = _sets(texts, nodes.select("doc_id", "node").join(split.select("node").distinct(), "node"), width)
+        groups = components(links.unionByName(saved(_compared(split.join(sets, "node"), percent), "more-links")))
 
     named = described.select("doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -193,14 +190,17 @@ def _open_regions(members: DataFrame, groups: DataFrame) -> DataFrame:
     return named.join(regions.where("outside > 0"), "region").select("region", "node", "component", "main", "outside")
 
 
-def _chosen(drawn: int):
-    """Whether a document is a pivot of its region: about ``drawn`` of those outside the main component, or all if they are fewer.
+def _chosen():
+    """Whether a document is a pivot of its region: about PIVOTS of those outside the main component, or all if they are fewer.
 
     The random order is shared by all regions, so documents that meet in many
     regions meet the same pivots there.
     """
-    order = F.xxhash64(F.lit(drawn), "node") / 2.0**64 + 0.5
-    return (F.col("component") != F.col("main")) & (order * F.col("outside") <= drawn)
+    return (F.col("component") != F.col("main")) & ((_order("node") / 2.0**64 + 0.5) * F.col("outside") <= PIVOTS)
+
+
+def _order(node: str):
+    return F.xxhash64(F.lit(1), node)
 
 
 def _apart(pairs: DataFrame, nodes: DataFrame, a: str, b: str) -> DataFrame:
@@ -216,22 +216,53 @@ def _within(percent: int):
     return F.col("apart") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
 
 
-def _split(compared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(region, node) of the Voronoi regions of the pivots, boundary documents copied.
+def _split(unfinished: DataFrame, pivots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(region, node): the regions of ``unfinished`` split among their pivots, boundary documents copied.
 
     Let w(x) = n(x) (1 - t) / t, the most by which x and a partner differ.  y's
-    home is its nearest pivot p if that is within RADIUS w(y), else the outer
-    region.  The region of a pivot is one region, however many led to it.  A partner x of y is then within w(x) + RADIUS w(x) / t of p and
-    within 2 w(x) of its own distance to its nearest pivot; and if y is outside,
-    x's nearest pivot is farther than (RADIUS t - 1) w(x).  Copying x to every
-    region that meets these bounds puts each linked pair together once at least.
+    home is the first pivot, in the order all regions share, within RADIUS w(y);
+    without one it is what remains of its region.  By the triangle inequality a
+    partner x of y is within w(x) (1 + RADIUS / t) of that home, and farther than
+    w(x) (RADIUS t - 1) from every earlier pivot.  Copying x to each region that
+    meets both bounds puts every linked pair together at least once, while the
+    core of a dense group stays in one region, however many regions it came from.
     """
     t = percent / 100
-    far = _apart(compared.select("region", "node", "pivot"), nodes, "node", "pivot").withColumn("most", F.col("n_a") * ((1 - t) / t) + 1e-6)
-    nearest = far.groupBy("region", "node").agg(F.min("apart").alias("nearest"))
-    far = far.join(nearest, ["region", "node"])
-    inner = far.where((F.col("apart") <= F.col("most") * (1 + RADIUS / t)) & (F.col("apart") <= F.col("nearest") + 2 * F.col("most")))
-    outer = far.where(F.col("nearest") > F.col("most") * (RADIUS * t - 1))
-    regions = inner.select(F.col("pivot").alias("region"), "node").union(outer.select(F.xxhash64("region").alias("region"), "node"))
-    regions = regions.distinct()
-    return regions.join(regions.groupBy("region").count().where("count > 1").select("region"), "region")
+    met = unfinished.join(pivots, "region")
+    apart = _apart(met.select("node", "pivot").distinct(), nodes, "node", "pivot").drop("n_b")
+    most = F.col("n_a") * ((1 - t) / t) + 1e-6
+    met = met.join(apart, ["node", "pivot"]).withColumn("order", _order("pivot"))
+    settled = met.where(F.col("apart") <= most * (RADIUS * t - 1)).groupBy("region", "node").agg(F.min("order").alias("last"))
+    homes = met.join(settled, ["region", "node"], "left").where((F.col("apart") <= most * (1 + RADIUS / t)) & (F.col("last").isNull() | (F.col("order") <= F.col("last"))))
+    rest = unfinished.join(settled, ["region", "node"], "left_anti").select(F.xxhash64("region").alias("region"), "node")
+    return homes.select(F.col("pivot").alias("region"), "node").union(rest).distinct()
+
+
+def _compared(regions: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the groups of each region (region, node, component, shingles), all pairs compared."""
+    blocks = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = regions.join(blocks, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("region", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"), "node", "component", "shingles")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["shingles"].map(len).to_numpy()
+        row = np.repeat(np.arange(len(rows)), sizes)
+        _, column, times = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True, return_counts=True)
+        common = times > 1
+        row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((len(rows), len(rows)), np.float32)
+        for start in range(0, int(common.sum()), 2048):
+            part = slice(*np.searchsorted(column, (start, start + 2048)))
+            holds = np.zeros((len(rows), 2048), np.float32)
+            holds[row[part], column[part] - start] = 1
+            shared += holds @ holds.T
+        group = rows["component"].to_numpy()
+        a, b = np.nonzero((100 + percent) * shared.astype(np.float64) >= percent * (sizes[:, None] + sizes))
+        apart = (a < b) & (group[a] != group[b])
+        kept = spanning(len(rows), np.stack((a[apart], b[apart]), 1))
+        nodes = rows["node"].to_numpy()
+        return pd.DataFrame({"a": nodes[kept[:, 0]], "b": nodes[kept[:, 1]]})
+
+    return placed.groupBy("region", "low", "high").applyInPandas(compare, "a long, b long")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.components import components
+from dimloom.llm.components import components, spanning
 from dimloom.llm.saved import saved
 
 TREES = 12
@@ -140,24 +140,9 @@ def _found(nodes: DataFrame, least: float, trees: int, leaf: int) -> DataFrame:
             np.add.at(links, a, weights[b])
             np.add.at(links, b, weights[a])
             edges.append(np.stack((a, b), 1))
-        pairs = _spanning(len(rows), np.concatenate(edges)) if edges else []
+        pairs = spanning(len(rows), np.concatenate(edges))
         counted = pd.DataFrame({"node": nodes_, "links": links, "other": None})[links > 0]
-        joined = pd.DataFrame({"node": nodes_[[a for a, _ in pairs]], "links": None, "other": nodes_[[b for _, b in pairs]]})
+        joined = pd.DataFrame({"node": nodes_[pairs[:, 0]], "links": None, "other": nodes_[pairs[:, 1]]})
         return pd.concat([counted, joined]).astype({"links": "Int64", "other": "Int64"})
 
     return squares.groupBy("tree", "leaf", "low", "high").applyInPandas(compare, "node long, links long, other long")
-
-
-def _spanning(n: int, edges: np.ndarray) -> list[tuple[int, int]]:
-    """Those edges that first connect two groups."""
-    group, kept = list(range(n)), []
-    for a, b in edges.tolist():
-        x, y = a, b
-        while group[x] != x:
-            group[x] = x = group[group[x]]
-        while group[y] != y:
-            group[y] = y = group[group[y]]
-        if x != y:
-            group[x] = y
-            kept.append((a, b))
-    return kept
