@@ -16,10 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after its leading comma: a closed quoted field, or anything up to
-# the next comma.  The possessive quantifier keeps matching linear.
-_FIELD_PATTERN = ',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
+# the next comma.  The possessive quantifiers keep matching linear, and runs of
+# characters are matched whole, so a field may be of any length.
+_FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"(?=,|\\z)|[^,]*)'
 # A raw field that is a complete quoted field.
-_QUOTED_PATTERN = '^"(?:[^"]|"")*"$'
+_QUOTED_PATTERN = '^"[^"]*+(?:""[^"]*+)*+"\\z'
 
 
 def _col(c: Column | str) -> Column:

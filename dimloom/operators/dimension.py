@@ -197,7 +197,8 @@ def expand_pairs(
     opened[spec.flag] = F.lit(spec.current_value)
 
     closed = dict(from_t)
-    closed[spec.end] = F.lit(as_of)
+    early = F.raise_error(F.concat(F.lit(f"a version that starts after {as_of} cannot end then; it starts on "), F.col(f"_t.{spec.start}").cast("string")))
+    closed[spec.end] = F.when(F.col(f"_t.{spec.start}") > F.lit(as_of), early.cast("date")).otherwise(F.lit(as_of))
     closed[spec.flag] = F.lit(spec.closed_value)
 
     overwritten = dict(from_s)

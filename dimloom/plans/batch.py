@@ -53,7 +53,7 @@ class VisitLoad:
         self.visit_lines = visit_lines
         self.processed_files = processed_files
         self.target = target
-        self.settings = settings
+        self.settings = settings.started()
         self._staged = staged
         self._staged_all = staged_all
 

@@ -20,14 +20,14 @@ from dimloom.functions.dates import utc_day
 from dimloom.operators import audit, cleanse, dimension, integrity, reports
 from dimloom.operators.dimension import MergeSpec
 from dimloom.plans.batch import VisitLoad, arrival_order
-from dimloom.plans.settings import LoadSettings
+from dimloom.plans.settings import TABLES_LOAD, LoadSettings
 from dimloom.session import tune
 from dimloom.schema import BATCH_COLUMNS, DIMENSION_COLUMNS, LINEAGE_COLUMNS, VISIT_COLUMNS
 from dimloom.sources.tables import read_table
 
 
 def visit_load(
-    spark: SparkSession, tables_dir: str, settings: LoadSettings = LoadSettings(), with_target: bool = True
+    spark: SparkSession, tables_dir: str, settings: LoadSettings = TABLES_LOAD, with_target: bool = True
 ) -> VisitLoad:
     """A :class:`VisitLoad` over the tables of ``tables_dir``."""
     tune(spark)

@@ -163,6 +163,7 @@ def run_frames(
     on or off.
     """
     tune(spark)
+    settings = settings.started()
     run_id = settings.run_id
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}")
@@ -210,7 +211,7 @@ def run_frames(
 
     # 4. merge into a new snapshot
     snapshot_path = store.part(run_id, "dimension")
-    if counts["rows_valid"] == 0 and previous is not None:
+    if counts["rows_valid"] == 0 and store.markers():
         # Nothing can change: the new snapshot is the one the run read.
         snapshot_path = previous
         merged_counts = {"rows_inserted": 0, "rows_updated": 0, "rows_overwritten": 0, "rows_superseded": 0}

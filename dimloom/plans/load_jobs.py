@@ -15,7 +15,7 @@ from dimloom.plans.batch import VisitLoad
 from dimloom.plans.config import PipelineConfig
 from dimloom.plans.jobs import scd_hybrid_merge
 from dimloom.plans.load import export_csv, read_csv_export, replay_history, run_load, store_of
-from dimloom.plans.settings import LoadSettings
+from dimloom.plans.settings import TABLES_LOAD
 from dimloom.schema import BATCH_COLUMNS, DIMENSION_SCHEMA, LINEAGE_COLUMNS
 from dimloom.session import scratch_path, tune
 from dimloom.sources.dimension import read_dimension_or_empty
@@ -31,7 +31,7 @@ def tables_config(spark: SparkSession, tables_dir: str, state_dir: str | None =
         dimension=table_path(tables_dir, "dim_visits"),
         audit_log=table_path(tables_dir, "audit_log"),
         state_dir=state_dir or scratch_path(spark, "visits-load"),
-        settings=kw.pop("settings", LoadSettings()),
+        settings=kw.pop("settings", TABLES_LOAD),
         **kw,
     )
 

@@ -29,13 +29,14 @@ class LoadSettings:
     """Parameters of one load.
 
     ``report_scope`` is ``"current"`` (reports over open versions, so a
-    corrected cost counts once) or ``"all"`` (every version).
+    corrected cost counts once) or ``"all"`` (every version).  ``run_id``,
+    ``run_ts`` and ``as_of`` are those of the moment a load starts unless given.
     """
 
     pipeline_name: str = "visits_daily_load"
-    run_id: str = "run-20240701"
-    run_ts: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=UTC)
-    as_of: dt.date = dt.date(2024, 7, 1)
+    run_id: str | None = None
+    run_ts: dt.datetime | None = None
+    as_of: dt.date | None = None
     suffix: str = ".csv"
     header: str = EXPECTED_HEADER
     statuses: tuple[str, ...] = ACCEPTED_STATUSES
@@ -43,6 +44,11 @@ class LoadSettings:
     cleanse: CleanseSpec = VISIT_CLEANSE
     report_scope: str = "current"
 
+    def started(self) -> "LoadSettings":
+        """The same settings with the missing ones of ``run_id``, ``run_ts`` and ``as_of`` taken from the clock."""
+        run_ts = self.run_ts or dt.datetime.now(UTC)
+        return replace(self, run_id=self.run_id or f"run-{run_ts:%Y%m%dT%H%M%S%f}", run_ts=run_ts, as_of=self.as_of or run_ts.date())
+
     def for_day(self, day: dt.date) -> "LoadSettings":
         """The same settings for a load that runs at midnight UTC of ``day``."""
         return replace(
@@ -51,3 +57,7 @@ class LoadSettings:
             run_ts=dt.datetime(day.year, day.month, day.day, tzinfo=UTC),
             as_of=day,
         )
+
+
+# The load that the jobs over a folder of tables describe: that of 1 July 2024.
+TABLES_LOAD = LoadSettings().for_day(dt.date(2024, 7, 1))

@@ -68,3 +68,11 @@ def test_every_line_of_the_tables(spark, tables_root, folder):
     for line, (n, fields) in zip(lines, got):
         want = python_split(line)
         assert (n, fields) == (len(want), want), line
+
+
+def test_a_quoted_field_may_be_very_long(spark):
+    # A made-up pasted value.
+    value = 'long, "quoted" text ' * 10_000
+    line = f'1,"{value.replace(chr(34), chr(34) * 2)}",x'
+    row = spark.createDataFrame([(line,)], "line string").select(csv_fields(csv_raw_fields("line")).alias("f")).first()
+    assert row.f == ["1", value, "x"]

@@ -213,3 +213,40 @@ def test_compact_history_keeps_rows(spark, folder):
     dim = store.current_dimension()
     assert dim.count() == len(before) + 1
     assert integrity_problems(dim).count() == 0
+
+
+def patients(spark, cfg):
+    return sorted(r.patient_id for r in store_of(spark, cfg).current_dimension().select("patient_id").collect())
+
+
+def test_load_with_an_earlier_date_keeps_both_loads(spark, folder):
+    cfg = config(folder, f"{folder}/state")
+    write_tables(spark, folder, {"a.csv": [EXPECTED_HEADER, visit(1, "10.00")]})
+    run_load(spark, cfg, run_id="second-of-july", run_ts=day(2), as_of=day(2).date())
+    write_tables(spark, folder, {"b.csv": [EXPECTED_HEADER, visit(2, "20.00")]})
+    run_load(spark, cfg, run_id="first-of-july", run_ts=day(1), as_of=day(1).date())
+    assert patients(spark, cfg) == [1, 2]
+
+
+def test_loads_without_a_run_id_are_runs_of_their_own(spark, folder):
+    cfg = config(folder, f"{folder}/state")
+    for name, patient in (("a.csv", 1), ("b.csv", 2)):
+        write_tables(spark, folder, {name: [EXPECTED_HEADER, visit(patient, "10.00")]})
+        assert not run_load(spark, cfg).already_committed
+    assert patients(spark, cfg) == [1, 2]
+
+
+def test_first_load_without_valid_rows_commits_an_empty_dimension(spark, folder):
+    write_tables(spark, folder, {"a.csv": [EXPECTED_HEADER, "broken"]})
+    cfg = config(folder, f"{folder}/state", dimension=f"{folder}/not-there.parquet")
+    assert run_load(spark, cfg).committed
+    assert patients(spark, cfg) == []
+
+
+def test_version_cannot_end_before_it_starts(spark, folder):
+    cfg = config(folder, f"{folder}/state")
+    write_tables(spark, folder, {"a.csv": [EXPECTED_HEADER, visit(1, "10.00")]})
+    run_load(spark, cfg, run_id="r1", run_ts=day(2), as_of=day(2).date())
+    write_tables(spark, folder, {"b.csv": [EXPECTED_HEADER, visit(1, "30.00")]})
+    with pytest.raises(Exception, match="cannot end then"):
+        run_load(spark, cfg, run_id="r2", run_ts=day(1), as_of=day(1).date())
