@@ -53,7 +53,8 @@ def running_total(table: DataFrame, key: list[str], order: str, value: str, buck
     Buckets are summed first, so that no task holds more than a bucket's rows
     or a key's buckets.
     """
-    table = table.withColumn("bucket", bucket)
+    # Dealt by bucket, as rows that a join has dealt by key alone would leave a large key in one task.
+    table = table.withColumn("bucket", bucket).repartition(*key, "bucket")
     by_bucket = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = table.groupBy(*key, "bucket").agg(F.sum(value).alias("total")).withColumn("start", F.coalesce(F.sum("total").over(by_bucket), F.lit(0)))
     within = Window.partitionBy(*key, "bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
