@@ -100,6 +100,17 @@ def _keys_present(keys: Sequence[str]) -> Column:
     return test
 
 
+def _one_row_per_key(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``source``, failing when a key occurs twice: it would open two current versions.
+
+    The join with the target needs the same partitioning and order.
+    """
+    repeated = _keys_present(keys) & (F.col("_copies") > 1)
+    message = F.concat(F.lit("the merge source has several rows for the key "), F.to_json(F.struct(*keys)))
+    counted = source.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.where(F.when(repeated, F.raise_error(message).cast("boolean")).otherwise(True)).drop("_copies")
+
+
 def _exists_differing(spec: MergeSpec) -> Column:
     """Whether some current target row of the pair's key differs from the
     source in a type 2 column, from the per-key window facts."""
@@ -150,7 +161,7 @@ def merge_pairs(source: DataFrame, target: DataFrame, spec: MergeSpec = MergeSpe
     t = joinable.select(*keys, F.struct(*[F.col(c) for c in target.columns]).alias("_t"), cur.alias("_tc"))
     t = t.withColumns(facts)
 
-    s = source.select(*keys, F.struct(*[F.col(c) for c in source.columns]).alias("_s"))
+    s = _one_row_per_key(source, keys).select(*keys, F.struct(*[F.col(c) for c in source.columns]).alias("_s"))
     pairs = t.join(s, keys, "full_outer")
 
     has_t = F.col("_t").isNotNull()
@@ -274,7 +285,7 @@ def upsert_tagged(
     present = _keys_present(keys)
     bypass = target.where(~present)
     t = target.where(present).select(*keys, F.struct(*[F.col(c) for c in target.columns]).alias("_t"))
-    s = source.select(*keys, F.struct(*[F.col(c) for c in source.columns]).alias("_s"))
+    s = _one_row_per_key(source, keys).select(*keys, F.struct(*[F.col(c) for c in source.columns]).alias("_s"))
     pairs = t.join(s, keys, "full_outer")
     types = {f.name: f.dataType for f in target.schema.fields}
     from_t = {c: F.col(f"_t.{c}") for c in target.columns}

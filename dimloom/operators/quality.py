@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.schema import ACCEPTED_STATUSES, DQ_RESULT_SCHEMA
+from dimloom.schema import ACCEPTED_STATUSES, BUSINESS_KEYS, DQ_RESULT_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,16 @@ class Check:
     failing: Column | None = None
 
 
-def visit_row_rules(statuses: Sequence[str] = ACCEPTED_STATUSES) -> list[RowRule]:
-    """Row rules of the visit batch, in the order their names are reported."""
+def visit_row_rules(
+    statuses: Sequence[str] = ACCEPTED_STATUSES, keys: Sequence[str] = BUSINESS_KEYS
+) -> list[RowRule]:
+    """Row rules of the visit batch, in the order their names are reported.
+
+    Every key column must have a value: a row without one matches no version,
+    so each load that brings it would insert it again.
+    """
     return [
-        RowRule("PATIENT_ID_NULL_TEST", F.col("patient_id").isNotNull()),
+        *[RowRule(f"{key.upper()}_NULL_TEST", F.col(key).isNotNull()) for key in keys if key != "patient_name"],
         RowRule("PATIENT_NAME_NULL_TEST", F.col("patient_name").isNotNull()),
         RowRule("TREATMENT_COST_POSITIVE_TEST", F.col("treatment_cost") >= 0),
         RowRule("ORDER_STATUS_VALIDATION", F.col("order_status").isin(list(statuses))),

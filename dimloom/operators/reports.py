@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.schema import TOTAL_TYPE
+from dimloom.session import scratch_path
 
 
 def total_by(df: DataFrame, group: str | Column, measure: str, output: str) -> DataFrame:
@@ -64,16 +65,22 @@ def running_total(df: DataFrame, order_column: str, measure: str, output: str) -
     return joined.drop("_ov")
 
 
-def positions(report: DataFrame, name: str, group: str, value: str, order: Sequence[Column]) -> DataFrame:
-    """A report as rows ``(report, group_value, value, position)`` with 1-based
-    positions by ``order``.  One window task per report, over its grouped rows."""
-    w = Window.orderBy(*order)
-    return report.select(
-        F.lit(name).alias("report"),
-        F.col(group).cast("string").alias("group_value"),
-        F.col(value).cast(TOTAL_TYPE).alias("value"),
-        F.row_number().over(w).cast("int").alias("position"),
-    )
+def numbered(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """``rows`` with their 1-based ``position`` within ``group`` by ``order``.
+
+    The rows are sorted across all tasks and saved with ids that grow in that
+    order.  A position then follows from the rows of its group in earlier tasks,
+    of which only the counts are summed, so no task ranks a whole group.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "sorted-rows")
+    rows.orderBy(group, *order).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    ordered = spark.read.parquet(path).withColumn("_task", F.shiftright("_id", 33))
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = ordered.groupBy(group, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    tasks = tasks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    position = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return ordered.join(tasks, [group, "_task"]).select(*rows.columns, position.cast("int").alias("position"))
 
 
 def grouped_report_positions(df: DataFrame) -> DataFrame:
@@ -82,29 +89,16 @@ def grouped_report_positions(df: DataFrame) -> DataFrame:
     Descending reports order by value (NULL last) then group value (NULL
     last); the monthly report orders by month, NULL first.
     """
-    v, g = F.col("value"), F.col("group_value")
-    desc = [v.desc_nulls_last(), g.asc_nulls_last()]
-    parts = [
-        positions(
-            df.groupBy(F.col("doctor_name").alias("group_value")).agg(F.sum("treatment_cost").alias("value")),
-            "doctor_revenue", "group_value", "value", desc,
-        ),
-        positions(
-            df.groupBy(F.col("disease").alias("group_value")).agg(F.sum("treatment_cost").alias("value")),
-            "disease_revenue", "group_value", "value", desc,
-        ),
-        positions(
-            df.groupBy(F.date_format(F.col("visit_date"), "yyyy-MM").alias("group_value")).agg(
-                F.sum("treatment_cost").alias("value")
-            ),
-            "monthly_revenue", "group_value", "value", [g.asc_nulls_first()],
-        ),
-        positions(
-            df.groupBy(F.col("doctor_name").alias("group_value")).agg(F.count(F.lit(1)).alias("value")),
-            "doctor_visits", "group_value", "value", desc,
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def row(report: str, value: str) -> Column:
+        return F.struct(F.lit(report).alias("report"), F.col("group_value").cast("string").alias("group_value"), F.col(value).cast(TOTAL_TYPE).alias("value"))
+
+    def totals(group: Column, *reports: tuple[str, str]) -> DataFrame:
+        groups = df.groupBy(group.alias("group_value")).agg(F.sum("treatment_cost").alias("revenue"), F.count(F.lit(1)).alias("visits"))
+        return groups.select(F.inline(F.array(*[row(*report) for report in reports])))
+
+    out = totals(F.col("doctor_name"), ("doctor_revenue", "revenue"), ("doctor_visits", "visits"))
+    out = out.unionByName(totals(F.col("disease"), ("disease_revenue", "revenue")))
+    out = out.unionByName(totals(F.date_format("visit_date", "yyyy-MM"), ("monthly_revenue", "revenue")))
+    by_month, group = F.col("report") == "monthly_revenue", F.col("group_value")
+    return numbered(out, "report", [(by_month & group.isNull()).desc(), F.when(~by_month, F.col("value")).desc_nulls_last(), group.asc_nulls_last()])

@@ -121,7 +121,7 @@ class VisitLoad:
     # -- quality ---------------------------------------------------------
     @cached_property
     def rules(self) -> list[quality.RowRule]:
-        return quality.visit_row_rules(self.settings.statuses)
+        return quality.visit_row_rules(self.settings.statuses, self.settings.merge.keys)
 
     @cached_property
     def valid_with_files(self) -> DataFrame:

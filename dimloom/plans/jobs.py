@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.dates import utc_day
-from dimloom.operators import audit, cleanse, dimension, integrity, reports
+from dimloom.operators import audit, cleanse, dimension, integrity, quality, reports
 from dimloom.operators.dimension import MergeSpec
 from dimloom.plans.batch import VisitLoad, arrival_order
 from dimloom.plans.settings import TABLES_LOAD, LoadSettings
-from dimloom.session import tune
+from dimloom.session import scratch_path, tune
 from dimloom.schema import BATCH_COLUMNS, DIMENSION_COLUMNS, LINEAGE_COLUMNS, VISIT_COLUMNS
 from dimloom.sources.tables import read_table
 
@@ -40,6 +40,21 @@ def visit_load(
     )
 
 
+def saved_load(spark: SparkSession, tables_dir: str, with_target: bool = True) -> VisitLoad:
+    """:func:`visit_load` over a saved copy of the new files' lines.
+
+    For jobs that count the batch in several ways: each line is read, split and
+    typed once, when the copy is written under the session's shared folder.
+    """
+    load = visit_load(spark, tables_dir, with_target=with_target)
+    path = scratch_path(spark, "staged-lines")
+    load.staged_all.write.parquet(path)
+    return VisitLoad(
+        load.landing_files, load.visit_lines, load.processed_files, load.target, load.settings,
+        staged_all=spark.read.parquet(path),
+    )
+
+
 def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dim_visits")
 
@@ -72,7 +87,7 @@ def batch_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per new file: status and line counts that reconcile to the batch."""
-    return visit_load(spark, tables_dir, with_target=False).file_summary
+    return saved_load(spark, tables_dir, with_target=False).file_summary
 
 
 # -- quality ------------------------------------------------------------------
@@ -92,7 +107,9 @@ def invalid_rows_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _check(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return dq_validate_batch(spark, tables_dir).where(F.col("TEST_NAME") == name)
+    load = visit_load(spark, tables_dir, with_target=False)
+    wanted = [c for c in quality.visit_checks(load.settings.statuses) if c.test_name == name]
+    return quality.check_results(load.parsed, wanted)
 
 
 def dq_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +266,7 @@ def open_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, updated, overwritten and superseded counts of the merge."""
-    load = visit_load(spark, tables_dir)
+    load = saved_load(spark, tables_dir)
     return merge_counts_of(load.merged_tagged(), load.valid, load.latest_valid_with_files)
 
 
@@ -378,8 +395,7 @@ def reports_all_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- audit ---------------------------------------------------------------------------
 def audit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's audit row from batch, DQ and merge counts."""
-    load = visit_load(spark, tables_dir)
-    return audit_row_of(load)
+    return audit_row_of(saved_load(spark, tables_dir))
 
 
 def audit_row_of(load: VisitLoad, status: str = "SUCCESS") -> DataFrame:

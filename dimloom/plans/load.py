@@ -3,9 +3,9 @@
 Order of a run (each step writes only into the run's own folder unless noted):
 
 1. ``stage``: every data line of the accepted new files, classified and typed,
-   is saved once; line counts are observed while it is written.
-2. ``quarantine``: rows failing a row rule, with the rules they fail, and
-   one reconciliation row per new file (lines, parsed, malformed, valid,
+   is saved once; line counts come from that copy.
+2. ``quarantine``: rows failing a row rule, with the rules they fail, malformed
+   lines, and one reconciliation row per new file (lines, parsed, malformed, valid,
    invalid, accepted or rejected).
 3. ``dq``: the four check results; then the published DQ results are replaced.
 4. ``snapshot``: the cleansed, deduplicated batch merged into the current
@@ -196,6 +196,7 @@ def run_frames(
 
     # 2. quarantine, and the per-file reconciliation of the batch
     load.quarantine.write.mode("overwrite").parquet(store.part(run_id, "quarantine"))
+    load.malformed_lines.write.mode("overwrite").parquet(store.part(run_id, "malformed"))
     load.file_summary.write.mode("overwrite").parquet(store.part(run_id, "file_summary"))
     if stop("quarantine"):
         return RunResult(run_id, None, counts)

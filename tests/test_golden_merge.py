@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from dimloom.operators import dimension
+from dimloom.operators import dimension, quality
 from dimloom.operators.dimension import MergeSpec
 
 AS_OF = dt.date(2024, 3, 1)
@@ -128,3 +128,18 @@ def test_empty_tracked_list_means_no_change(frames):
     source, target = frames
     tagged = dimension.merge_tagged(source, target, AS_OF, MergeSpec(keys=("id",), type1=(), type2=()))
     assert counts(tagged) == (2, 0, 0)
+
+
+def test_repeated_source_keys_are_refused(frames):
+    source, target = frames
+    twice = source.unionByName(source.where("id = 7"))
+    with pytest.raises(Exception, match="several rows for the key"):
+        dimension.merge(twice, target, AS_OF, MergeSpec(keys=("id",), type1=(), type2=("cost",))).collect()
+
+
+def test_every_key_column_needs_a_value(spark):
+    # Made-up visits under a key of two columns, one of them without a date.
+    rows = [(1, D("2024-01-01"), "A", dec(1), "admitted", []), (1, None, "A", dec(1), "admitted", [])]
+    visits = spark.createDataFrame(rows, "patient_id long, visit_date date, patient_name string, treatment_cost decimal(18,2), order_status string, bad_fields array<string>")
+    rejected = quality.quarantine_rows(visits, quality.visit_row_rules(keys=("patient_id", "visit_date"))).collect()
+    assert [r.failed_rules for r in rejected] == [["VISIT_DATE_NULL_TEST"]]

@@ -51,3 +51,13 @@ def test_running_total_window_runs_over_daily_totals(spark, tables_root):
     window_at = next(i for i, line in enumerate(lines) if "Window [sum(_total" in line)
     below = "\n".join(lines[window_at + 1:window_at + 6])
     assert "Aggregate" in below
+
+
+def test_counts_read_a_saved_copy_of_the_lines(spark, tables_root):
+    for name in ("audit_record", "merge_counts", "per_file_load_summary"):
+        assert "regexp_extract_all" not in plan(spark, tables_root, name), name
+
+
+def test_single_checks_are_not_grouped_by_patient(spark, tables_root):
+    for name in ("dq_null_names", "dq_status_values", "dq_negative_cost"):
+        assert "hashpartitioning(patient_id" not in plan(spark, tables_root, name), name
