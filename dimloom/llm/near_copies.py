@@ -161,8 +161,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     regions = saved(_open_regions(members, groups), "regions")
     pivots = regions.where(_chosen()).select("region", F.col("node").alias("pivot"))
     pairs = regions.join(pivots, "region").where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    pairs = saved(_apart(pairs, nodes, "a", "b").where(_within(percent)).select("a", "b"), "pairs")
-    links = saved(_links(texts, nodes, pairs, width, percent), "links")
+    pairs = saved(_apart(pairs, nodes, "a", "b").where(_within(percent)).select("a", "b", "apart"), "pairs")
+    links = saved(_links(texts, nodes, _nearest(pairs), width, percent), "nearest-links")
+    links = links.unionByName(saved(_links(texts, nodes, saved(_unconnected(pairs, components(links)), "pairs"), width, percent), "links"))
     groups = components(links)
     unfinished = _open_regions(regions.where(F.col("outside") > PIVOTS).select("region", "node"), groups).select("region", "node")
     split = saved(_open_regions(_split(unfinished, pivots, nodes, percent), groups), "split")
@@ -175,6 +176,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     return named.join(smallest, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """The pair (a, b) of each node with the partner whose outline is nearest."""
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("end"), "apart")
+    nearest = ends.groupBy("end.node").agg(F.min(F.struct("apart", "end.other")).alias("least"))
+    return nearest.select(F.least("node", "least.other").alias("a"), F.greatest("node", "least.other").alias("b")).distinct()
+
+
+def _unconnected(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose nodes no link connects yet; a link between others would change no group."""
+    for x in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")), x, "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+
+
 def _open_regions(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(region, node, component, main, outside) for regions whose documents are not all connected.
 
