@@ -3,8 +3,9 @@
 Token totals of every (source, language, topic) cell are raked by iterative
 proportional fitting: cells are scaled to the source targets, then to the
 language targets, then to the topic targets, until all three hold.  A document
-is drawn with its cell's scaled over present tokens, the highest such ratio
-being drawn whole.
+is drawn with its cell's scaled over present tokens.  The sample is as large as
+the targets allow while cells that lack tokens for their share, which are drawn
+whole, make up at most SHORT of the mixture.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from dimloom.llm.saved import saved
 
 ROUNDS = 15
-# How far default targets move from the present shares towards equal ones: share ** TEMPER.
-TEMPER = {"source": 0.9, "lang": 0.9, "topic": 1.0}
+CELL = ["source", "lang", "topic"]
+SHORT = 0.01  # share of the mixture that may lie in cells with too few tokens for it
+STEPS = 64  # groups of cells for each doubling of the ratio of wanted to present tokens
 SEED = 11
 
 
@@ -39,17 +41,17 @@ def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     """``cells`` (source, lang, topic, tokens) with ``weight``, the share of tokens each should have.
 
     ``targets`` gives shares for the values of a column; values it omits, and
-    columns without targets, keep their present share to the power of TEMPER.
+    columns without targets, keep their present share.
     There is one row for each combination that occurs, a small table, which is
     therefore raked in one partition.
     """
     cells = saved(cells.coalesce(1), "cells").coalesce(1)
     everything = Window.partitionBy(F.lit(0))
     cells = cells.withColumn("weight", F.col("tokens") / F.sum("tokens").over(everything))
-    for column, temper in TEMPER.items():
+    for column in CELL:
         same = Window.partitionBy(column)
         given = (targets or {}).get(column) or {}
-        wanted = F.sum("weight").over(same) ** temper
+        wanted = F.sum("weight").over(same)
         if given:
             listed = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
             wanted = F.coalesce(listed[F.col(column)].cast("double"), wanted)
@@ -58,12 +60,27 @@ def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
     cells = saved(cells, "raking")
     for turn in range(rounds):
         cells = cells.coalesce(1)
-        for column in TEMPER:
+        for column in CELL:
             here = F.sum("weight").over(Window.partitionBy(column))
             cells = cells.withColumn("weight", F.when(here > 0, F.col("weight") * F.col(f"to_{column}") / here).otherwise(0.0))
         if turn % 5 == 4:
             cells = saved(cells, "raking")
-    return cells.drop(*[f"to_{c}" for c in TEMPER])
+    return cells.drop(*[f"to_{c}" for c in CELL])
+
+
+def whole_ratio(cells: DataFrame) -> float:
+    """The ratio of wanted to present tokens from which on a cell of :func:`raked` is drawn whole.
+
+    Cells are grouped by their ratio, so what is collected does not grow with them.
+    """
+    ratio = F.col("weight") / F.col("tokens")
+    groups = cells.where("weight > 0").groupBy(F.round(F.log2(ratio) * STEPS).alias("step")).agg(F.sum("weight").alias("weight"), F.max(ratio).alias("ratio"))
+    above = 0.0
+    for group in sorted(groups.collect(), key=lambda g: -g.step):
+        above += group.weight
+        if above > SHORT:
+            return group.ratio
+    return 1.0
 
 
 def drawn(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, topic: Column | None = None, seed: int = SEED) -> DataFrame:
@@ -84,12 +101,12 @@ def drawn(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
         word_tokens(text).alias("tokens"),
     )
     rows = saved(rows, "rows")
-    cell = list(TEMPER)
-    cells = raked(rows.groupBy(*cell).agg(F.sum("tokens").alias("tokens")), targets)
-    ratio = F.col("weight") / F.col("tokens")
-    cells = saved(cells.withColumn("probability", ratio / F.max(ratio).over(Window.partitionBy(F.lit(0)))).select(*cell, "probability"), "probabilities")
+    cells = raked(rows.groupBy(*CELL).agg(F.sum("tokens").alias("tokens")), targets)
+    part = F.col("weight") / F.col("tokens") / whole_ratio(cells)
+    # Rounding in the raking must not leave out documents of a cell that is drawn whole.
+    cells = saved(cells.select(*CELL, F.when(part > 1 - 1e-9, 1.0).otherwise(part).alias("probability")), "probabilities")
     chance = F.xxhash64(F.lit(seed), "doc_id", "text_key") / 2.0**64 + 0.5
-    return rows.join(cells, cell).withColumn("sampled", chance < F.col("probability"))
+    return rows.join(cells, CELL).withColumn("sampled", (F.col("probability") == 1) | (chance < F.col("probability")))
 
 
 def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:

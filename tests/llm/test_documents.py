@@ -143,6 +143,16 @@ def test_mixture_meets_its_targets(spark):
     assert abs(sum(r.lang == "en" for r in chosen) / len(chosen) - 0.6) < 0.04
 
 
+def test_mixture_is_whole_without_targets_and_steady_beside_odd_rows(spark):
+    rows = [(i, "word " * 100, "big" if i % 4 else "small", "en" if i % 3 else "fr") for i in range(3000)]
+    odd = [(5000, "odd", None, "en"), (5001, "odd", "big", None), (5002, "odd", "new", "xx")]
+    plain, mixture = (spark.createDataFrame(r, "doc_id long, text string, source string, lang string") for r in (rows, rows + odd))
+    assert mixed(mixture).count() == len(rows + odd)
+    targets = {"source": {"big": 0.6, "small": 0.4}}
+    before, after = ({r.doc_id for r in mixed(t, targets).collect()} for t in (plain, mixture))
+    assert 1500 < len(before) < 2100 and abs(len(after) - len(before)) < 30
+
+
 def test_empty_and_odd_tables(spark, docs, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     tokenizer = os.environ["TOKENIZER_DIR"]
