@@ -1,10 +1,11 @@
 """Quality rules: counts that reject plain junk, and a likelihood ratio against trusted text.
 
 Words and word pairs are hashed into FEATURES slots.  One set of slot counts is
-taken over all documents, another over trusted ones; a document's score is the
-mean log ratio of the two distributions over its words and pairs.  The
-threshold lies halfway between the lowest trusted documents and the highest of
-those labelled poor.
+taken over all documents, another over one half of the trusted ones; a
+document's score is the mean log ratio of the two distributions over its words
+and pairs.  The other half, which scores as any unseen clean text does, sets a
+threshold for each language: halfway between its lowest trusted documents and
+the highest of those labelled poor, but never above the former.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ FEATURE_BITS = 18
 TRUSTED = 20_000  # labelled documents the trusted distribution is fitted on, at most
 SMOOTHING = 0.5
 TAIL = 0.001  # share of labelled documents left out at the ends of the scores that the threshold lies between
+LEAST_TRUSTED = 50  # trusted documents that a language's threshold needs; with fewer, only the counts decide
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated three-word windows
 SYMBOLS = b"#*$%&|<>"
@@ -112,17 +114,19 @@ def _measures(block: list[bytes], ratios: np.ndarray) -> list[np.ndarray]:
 def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's measures and verdict.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id, quality and toxic; other
-    columns are ignored.  Trusted documents are labelled quality 1 and not
-    toxic; a sample of at most TRUSTED is used.  Returns doc_id, n_words,
+    ``docs`` has doc_id, text and, if languages differ, lang, ``labels`` doc_id,
+    quality and toxic; other columns are ignored.  Trusted documents are labelled
+    quality 1 and not toxic; the ratio is fitted on at most TRUSTED of them.  Returns doc_id, n_words,
     word_chars, n_symbols, n_dup_lines (lines with a word, equal to an earlier
     line), n_repeat_words (words in three-word windows found twice or more),
     base_failed, kept and score.  A null or empty text has no words and fails.
-    Without trusted documents only the counts decide.
+    Where a language has too few trusted documents only the counts decide.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), lang.alias("lang"))
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    trusted = [r[0] for r in good.orderBy(F.xxhash64("doc_id")).limit(TRUSTED).collect()]
+    fitted = F.xxhash64(F.lit("fitted"), "doc_id") % 2 == 0
+    trusted = [r[0] for r in good.where(fitted).orderBy(F.xxhash64("doc_id")).limit(TRUSTED).collect()]
     ratios = docs.sparkSession.sparkContext.broadcast(slot_ratios(docs, trusted) if trusted else np.zeros(1 << FEATURE_BITS))
 
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -130,14 +134,18 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def measure(frames):
         for rows, block in _texts(frames):
             *counts, score = _measures(block, ratios.value)
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], *(pa.array(c.astype(np.int64)) for c in counts), pa.array(score)], ["doc_id", *names, "score"])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["lang"], *(pa.array(c.astype(np.int64)) for c in counts), pa.array(score)], ["doc_id", "lang", *names, "score"])
 
-    measured = saved(docs.mapInArrow(measure, f"doc_id long, {', '.join(f'{n} long' for n in names)}, score double"), "measured")
+    measured = saved(docs.mapInArrow(measure, f"doc_id long, lang string, {', '.join(f'{n} long' for n in names)}, score double"), "measured")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
-    poor = labels.where("quality = 0").select(F.col("doc_id").cast("long"))
-    passed = measured.where(~failed)
-    ends = [passed.join(known, "doc_id", "left_semi").agg(F.percentile_approx("score", end, 100_000)).first()[0] for known, end in ((good, TAIL), (poor, 1 - TAIL))]
-    ends = [x for x in ends if x is not None]
-    least = sum(ends) / len(ends) if trusted and ends else float("-inf")
-    return measured.withColumn("kept", ~failed & (F.col("score") >= least))
+    poor = labels.where("quality = 0").select(F.col("doc_id").cast("long")).distinct()
+    known = good.where(~fitted).withColumn("good", F.lit(True)).unionByName(poor.withColumn("good", F.lit(False)))
+    ends = measured.where(~failed).join(known, "doc_id").groupBy("lang").agg(
+        F.count_if("good").alias("n"),
+        F.percentile_approx(F.when(F.col("good"), F.col("score")), TAIL, 100_000).alias("low"),
+        F.percentile_approx(F.when(~F.col("good"), F.col("score")), 1 - TAIL, 100_000).alias("high"),
+    )
+    least = saved(ends.where(F.col("n") >= LEAST_TRUSTED).select("lang", F.least("low", (F.col("low") + F.col("high")) / 2).alias("least")), "thresholds")
+    kept = ~failed & (F.col("least").isNull() | (F.col("score") >= F.col("least")))
+    return measured.join(F.broadcast(least), "lang", "left").select("doc_id", *names, "score", "base_failed", kept.alias("kept"))

@@ -115,6 +115,18 @@ def test_quality_keeps_good_and_rejects_junk(spark):
     assert not kept[900] and not kept[901] and not kept[902]
 
 
+def test_quality_keeps_a_language_with_few_labels(spark):
+    # Made-up texts: two languages with words of their own, and shouted junk.
+    rng = random.Random(3)
+    words = {"en": [f"word{i}" for i in range(300)], "es": [f"palabra{i}" for i in range(3000)], "junk": [f"BUY{i}!!" for i in range(300)]}
+    kinds = ["en"] * 300 + ["es"] * 60 + ["junk"] * 60
+    rows = [(i, " ".join(rng.choice(words[kind]) for _ in range(120)), "es" if kind == "es" else "en") for i, kind in enumerate(kinds)]
+    labels = [(i, int(kinds[i] != "junk"), 0) for i in [*range(200), *range(300, 306), *range(360, 390)]]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.kept for r in quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert [found[i] for i in range(len(kinds))] == [kind != "junk" for kind in kinds]
+
+
 def test_secrets_are_found_and_hidden(spark):
     # Made-up credentials in made-up sentences, beside numbers that are none.
     rng = random.Random(2)
