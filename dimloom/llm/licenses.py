@@ -1,4 +1,7 @@
-"""License notices in texts: fixed phrases, and text blocks that contain most words of a notice."""
+"""License notices in texts: fixed phrases, and text blocks that contain most words of a notice.
+
+Blocks are sentences, lines, and windows of words over the lines of a wrapped sentence.
+"""
 
 from __future__ import annotations
 
@@ -23,9 +26,11 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
 ]
 CONTAINED = 0.8  # share of a notice's distinct words that a block must hold
+SPAN = 28  # words over which a notice may be wrapped: the longest has 22, and others may stand between them
 
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what separates lower-cased words
 _BLOCK_END = r"\n|[.!?]\s"
+_PARAGRAPH_END = r"\n[ \t\r#*/;-]*\n|[.!?]\s"  # a line of comment signs is as good as a blank one
 
 
 def _lower(text: Column) -> Column:
@@ -33,6 +38,17 @@ def _lower(text: Column) -> Column:
     return F.lower(F.replace(F.replace(text, F.lit("K"), F.lit("ß")), F.lit("İ"), F.lit("ß")))
 
 
+def _wrapped(text: Column) -> Column:
+    """Words of sentences that run over several lines, in overlapping windows: any SPAN words in a row share one."""
+    several = F.filter(F.split(text, _PARAGRAPH_END), lambda part: F.contains(part, F.lit("\n")))
+
+    def windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SPAN, F.lit(1)), F.lit(SPAN))
+        return F.transform(starts, lambda at: F.slice(words, at, 2 * SPAN))
+
+    return F.flatten(F.transform(F.transform(several, lambda part: F.split(part, _OTHER)), windows))
+
+
 def _described(docs: DataFrame, contained: float) -> DataFrame:
     """(doc_id, text_key, n_words, places, blocks) from one reading of the texts.
 
@@ -58,7 +74,8 @@ def _described(docs: DataFrame, contained: float) -> DataFrame:
 
     listed = F.array(*[F.lit(w) for w in sorted({w for _, notice in NOTICES for w in notice.split()})])
     fewest = min(math.ceil(contained * len(set(notice.split()))) for _, notice in NOTICES)
-    held = F.transform(F.split("text", _BLOCK_END), lambda block: F.array_intersect(F.split(block, _OTHER), listed))
+    blocks = F.concat(F.transform(F.split("text", _BLOCK_END), lambda block: F.split(block, _OTHER)), _wrapped(F.col("text")))
+    held = F.transform(blocks, lambda words: F.array_intersect(words, listed))
     gaps = F.length("words") - F.length(F.replace("words", F.lit("  "), F.lit(" ")))  # one beside each word, and one more
     return text.select(
         "doc_id",

@@ -103,6 +103,30 @@ def test_license_labels(spark):
     assert found[4].n_words == 0 and found[4].first_word is None
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    texts = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+            of this software and associated documentation files (the "Software"), to deal
+            in the Software without restriction""",
+        "gpl-3": """# This program is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation""",
+        "bsd": """Copyright (c) the authors
+            All rights reserved.
+
+            Redistribution and use in source and binary forms, with or without
+            modification, are permitted provided that the following conditions
+            are met:""",
+        "": """Permission is hereby granted, free of charge,
+
+            to any person obtaining a copy of this software""",
+    }
+    before = "some words of a long line that stand before it\n" * 9
+    table = spark.createDataFrame([(i, start + text) for i, text in enumerate(texts.values()) for start in ("", before)], "doc_id long, text string")
+    found = collections.Counter((r.doc_id, r.labels) for r in license_notices(table).collect())
+    assert found == {(i, label): 2 for i, label in enumerate(texts)}
+
+
 def test_quality_keeps_good_and_rejects_junk(spark):
     # Made-up texts: sentences of common words, and strings of shouted ones.
     rng = random.Random(1)
