@@ -1,5 +1,8 @@
 """Secrets in texts: candidate strings, and a random forest that removes false positives.
 
+Candidates are long strings with a digit, and strings of any length and
+characters that follow a telling name or stand as the password of a URL.
+
 The forest sees a candidate's length, how often its characters change kind,
 how much of it dictionary fragments cover, whether it is part of a path, and
 the words beside it.  It learns from labelled findings; without any,
@@ -26,20 +29,49 @@ REDACTED = "[SECRET]"
 FRAGMENTS = "the|ing|tion|ment|ent|and|for|ver|sch|ich|ein|est|ation|com|www|test|example|sample|index|data|file|name|user|page|html"
 # Formats of keys that a provider issues.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^sk_live_[A-Za-z0-9]{24,}$|^xox[abp]-[A-Za-z0-9-]{20,}$|^AIza[A-Za-z0-9_\-]{35}$"
-NAMED = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|credential)s?[\"']?\s*[=:]\s*[\"']?$"
-HARMLESS = r"^[0-9]+$|^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$|^[A-Za-z]+$|^[0-9]{4}-[0-9]{2}-[0-9]{2}[-_T]"
-FEATURES = ["length", "changes", "digits", "upper", "covered", "in_path", "issued", "named", "beside_sample", "distinct"]
+_NAME = r"(?i:password|passwd|pwd|secret|token|api_?key|access_?key|credential)(?i:s)?[\"']?\s*[=:]\s*"
+NAMED = _NAME + r"[\"']?$"
+# A value after a telling name: quoted, or unbroken up to closing punctuation.
+ASSIGNED = _NAME + r"(?:\"[^\"\n]+(?=\")|'[^'\n]+(?=')|[^\s\"']*[^\s\"'.,;:)\]}>])"
+IN_URL = r"://[^\s/:@]*:[^\s/@]+(?=@)"
+# Words, and names or calls in program code, which without quotes are no values.
+REFERENCE = r"^[\p{L}_][\p{L}_.]*([(\[].*)?$"
+HARMLESS = r"^[0-9]+$|^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}[-_T]"
+FEATURES = ["length", "changes", "digits", "upper", "covered", "in_path", "issued", "named", "beside_sample", "distinct", "quoted"]
+
+
+def _places(text: Column, pattern: str, lead: str = "^") -> Column:
+    """(candidate, before, after) for every match of ``pattern``, of which ``lead`` counts as surroundings."""
+    pieces = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+
+    def places(piece: Column) -> Column:
+        found, between = piece["found"], piece["between"]
+
+        def place(match: Column, i: Column) -> Column:
+            candidate = F.regexp_replace(match, lead, "")
+            start = F.substring(match, F.lit(1), F.length(match) - F.length(candidate))
+            before = F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(between, i), start)
+            after = F.concat(F.get(between, i + 1), F.coalesce(F.get(found, i + 1), F.lit("")))
+            return F.struct(candidate.alias("candidate"), F.right(before, F.lit(CONTEXT)).alias("before"), F.left(after, F.lit(CONTEXT)).alias("after"))
+
+        return F.transform(found, place)
+
+    return F.flatten(F.transform(F.array(pieces), places))
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """(text_key, candidate, before, after): each distinct string with a digit that is long enough, and its first surroundings."""
+    """(text_key, candidate, before, after): every candidate with the surroundings of each of its places."""
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
-    strings = F.filter(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda x: x.rlike("[0-9]"))
-    place = F.transform(F.array_distinct(strings), lambda x: F.struct(x.alias("candidate"), F.position(x, F.col("text")).alias("at")))
-    found = texts.withColumn("place", F.explode(place)).select("text_key", "place.candidate", "place.at", "text")
-    before = F.substring("text", F.greatest(F.col("at") - CONTEXT, F.lit(1)), F.least(F.col("at") - 1, F.lit(CONTEXT)))
-    after = F.substring("text", F.col("at") + F.length("candidate"), F.lit(CONTEXT))
-    return found.select("text_key", "candidate", before.alias("before"), after.alias("after"))
+    text = F.col("text")
+    long = F.filter(_places(text, CANDIDATE), lambda p: p["candidate"].rlike("[0-9]"))
+    told = F.concat(_places(text, ASSIGNED, f"^{_NAME}[\"']?"), _places(text, IN_URL, "^://[^:]*:"))
+    return texts.select("text_key", F.explode(F.array_distinct(F.concat(long, told))).alias("place")).select("text_key", "place.*")
+
+
+def _named(candidate: Column, before: Column, after: Column) -> Column:
+    """Whether a candidate is the value of a telling name or the password of a URL."""
+    value = before.rlike(NAMED) & (before.rlike("[\"']$") | ~candidate.rlike(REFERENCE))
+    return value | (before.rlike(r"(^|://)[^\s/:@]*:$") & after.startswith("@"))
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -60,9 +92,10 @@ def described(found: DataFrame) -> DataFrame:
             "covered": _share(F.lower(x), FRAGMENTS),
             "in_path": (F.col("before").rlike(r"[/.\\]$|https?:\S*$") | x.rlike("/.*/")).cast("double"),
             "issued": x.rlike(ISSUED).cast("double"),
-            "named": F.col("before").rlike(NAMED).cast("double"),
+            "named": _named(x, F.col("before"), F.col("after")).cast("double"),
             "beside_sample": F.concat("before", "after").rlike("(?i)example|sample|dummy|placeholder|checksum|sha|uuid|order|invoice").cast("double"),
             "distinct": F.size(F.array_distinct(F.split(x, ""))) / F.length(x),
+            "quoted": F.col("before").rlike("[\"']$").cast("double"),
         }
     )
 
@@ -70,11 +103,13 @@ def described(found: DataFrame) -> DataFrame:
 def labelled_by_format(found: DataFrame) -> DataFrame:
     """Findings whose format settles whether they are secrets, with ``label`` 1.0 or 0.0.
 
-    Secrets: keys in a provider's format, and mixed strings assigned to a name
-    such as password.  Not secrets: plain numbers, identifiers, dates, words.
+    Secrets: keys in a provider's format, strings assigned to a name such as
+    password, and passwords of URLs.  Not secrets: plain numbers, identifiers,
+    dates, and words or names in program code without quotes.
     """
-    harmless = F.col("candidate").rlike(HARMLESS)
-    secret = F.col("candidate").rlike(ISSUED) | F.col("before").rlike(NAMED)
+    named = _named(F.col("candidate"), F.col("before"), F.col("after"))
+    harmless = F.col("candidate").rlike(HARMLESS) | (F.col("candidate").rlike(REFERENCE) & ~named)
+    secret = F.col("candidate").rlike(ISSUED) | named
     return found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0)).where("label is not null")
 
 
@@ -92,8 +127,9 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
     ``labelled`` has the columns of :func:`findings` and ``label``.  Without
     enough labels to learn from, a provider's format or a telling name decides.
+    The place with the highest probability counts for all places of a string.
     """
-    found = saved(findings(docs).dropDuplicates(["text_key", "candidate"]), "findings")
+    found = saved(findings(docs).distinct(), "findings")
     forest = trained(labelled_by_format(found) if labelled is None else labelled)
     scored = described(found)
     if forest is None:
@@ -101,7 +137,9 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     else:
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scored))
         probability = vector_to_array("probability")[1]
+    best = F.max(F.struct(F.col("probability"), F.col("before"), F.col("after"))).alias("best")
     scored = scored.select("text_key", "candidate", "before", "after", probability.alias("probability"))
+    scored = scored.groupBy("text_key", "candidate").agg(best).select("text_key", "candidate", "best.before", "best.after", "best.probability")
     return saved(scored.withColumn("is_secret", F.col("probability") >= LEAST_PROBABILITY), "secrets")
 
 
@@ -120,11 +158,19 @@ def secret_report(docs: DataFrame, labelled: DataFrame | None = None) -> DataFra
     )
 
 
+def _hidden(text: Column, secret: Column) -> Column:
+    """``text`` without ``secret``: a long string everywhere, others where they stand alone, plain words and numbers only as values."""
+    start = F.when(secret.rlike(r"^(\p{L}+|[0-9]+)$"), r"(?<=[=:]\s{0,20}[\"']?)").otherwise(r"(?<![\p{L}0-9])")
+    alone = F.concat(start, F.lit("\\Q"), F.replace(secret, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit(r"\E(?![\p{L}0-9])"))
+    long = secret.rlike(f"^{CANDIDATE}$") & secret.rlike("[0-9]")
+    return F.when(long, F.replace(text, secret, F.lit(REDACTED))).otherwise(F.regexp_replace(text, alone, F.lit(REDACTED)))
+
+
 def redacted(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by REDACTED; all other columns and rows stay."""
     columns = docs.columns
-    by_text = secrets(docs, labelled).where("is_secret").groupBy("text_key").agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("hidden"))
+    by_text = secrets(docs, labelled).where("is_secret").groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("length"), "candidate")), asc=False).alias("hidden"))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.xxhash64("text").alias("text_key"))
-    hidden = F.aggregate("hidden", F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    hidden = F.aggregate("hidden", F.col("row.text"), lambda text, secret: _hidden(text, secret["candidate"]))
     text = F.when(F.col("hidden").isNull(), F.col("row.text")).otherwise(hidden)
     return keyed.join(by_text, "text_key", "left").select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns])

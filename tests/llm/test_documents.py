@@ -170,6 +170,20 @@ def test_secrets_are_found_and_hidden(spark):
     assert all(secret not in after[i].text and after[i].text.startswith("some words token") for i, secret in hidden.items())
 
 
+def test_secrets_told_by_their_surroundings(spark):
+    # Made-up credentials of few characters or with signs, and one whose first place is harmless.
+    key = "0f3a9c17e5b2d84610ab"
+    texts = {
+        'password = "hunter2!x" then hunter2!x again': "password = \"[SECRET]\" then [SECRET] again",
+        'password = "Tr0ub4dor&3-horse!"': 'password = "[SECRET]"',
+        "open postgres://app:s3cretPw@db/x now": "open postgres://app:[SECRET]@db/x now",
+        f'see {key} in the list of all the builds, where token = "{key}"': 'see [SECRET] in the list of all the builds, where token = "[SECRET]"',
+        "The password: please ask for it": "The password: please ask for it",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in redacted(table).collect()} == dict(enumerate(texts.values()))
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "word " * 100, "big" if i % 4 else "small", "en" if i % 3 else "fr") for i in range(6000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
