@@ -13,7 +13,10 @@ from dimloom.llm.packing import packed
 from dimloom.llm.quality import quality
 from dimloom.llm.secret_scan import secret_report
 from dimloom.llm.shards import sharded
+from dimloom.llm.vector_codes import code_digests
 from dimloom.llm.vectors import linked_vectors
+from dimloom.llm.web_archives import archived_pages
+from dimloom.session import scratch_path
 from dimloom.sources.tables import table_path
 
 
@@ -61,3 +64,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calibrated sampling probability of every document, and the draw."""
     return drawn(read(spark, tables_dir, "documents")).drop("text_key")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives of all pages hold that store each payload once."""
+    return archived_pages(read(spark, tables_dir, "pages"), scratch_path(spark, "web-archives"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of every embedding."""
+    return code_digests(read(spark, tables_dir, "embeddings"))
