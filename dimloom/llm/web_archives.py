@@ -40,12 +40,16 @@ def _store(location: str):
     return fs.FileSystem.from_uri(location if "://" in location else "file://" + location.removeprefix("file:"))
 
 
+def _make(folder: str) -> None:
+    store, path = _store(folder)
+    store.create_dir(path, recursive=True)
+
+
 def _write(folder: str, name: str, records: Iterable[tuple[Headers, bytes]]) -> int:
     """Write an archive whole or not at all: a repeated task replaces it with the same."""
     from pyspark import TaskContext
 
     store, path = _store(folder)
-    store.create_dir(path, recursive=True)
     part, n = f"{path}/.{name}.{TaskContext.get().taskAttemptId()}", 0
     with store.open_output_stream(part, compression=None) as out:
         for headers, block in records:
@@ -114,6 +118,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         n = _write(folder, f"pages-{TaskContext.get().partitionId():06d}.warc.gz", rows)
         yield pa.RecordBatch.from_arrays([pa.array([n])], ["n"])
 
+    _make(folder)
     rows = pages.select(*(F.coalesce(F.col(c).cast(t), F.lit("").cast(t)).alias(c) for c, t in (("record_id", "string"), ("uri", "string"), ("payload", "binary"))))
     rows.mapInArrow(write, "n long").agg(F.sum("n")).collect()
 
@@ -193,6 +198,7 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, order: S
             n = _write(target, file.rsplit("/", 1)[1], (_revisit(h, b, known[i]) if i in known else (h, b) for i, (h, b) in enumerate(_records(file))))
             yield pa.RecordBatch.from_arrays([pa.array([n])], ["n"])
 
+    _make(target)
     files = _files(spark, source)
     _one_by_task(files.join(repeats, "file", "left"), files.count()).mapInArrow(copy, "n long").agg(F.sum("n")).collect()
 
