@@ -1,4 +1,4 @@
-"""Checks that a dimension's version history follows its rules.
+"""Checks that a dimension's version history follows its rules, and repairs it.
 
 Problems reported per key: ``null_key``, ``several_current``, ``no_current``,
 ``open_closed``, ``overlap`` and ``gap``.  The per-key counts are one grouped
@@ -12,6 +12,9 @@ not by the data volume, even for a key that is on a large share of the lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,3 +78,21 @@ def integrity_problems(dim: DataFrame, spec: MergeSpec = MergeSpec()) -> DataFra
     )
     keyed_problems = per_key.select(key, F.explode(problems).alias("problem"))
     return null_key.unionByName(keyed_problems)
+
+
+def repaired_versions(dim: DataFrame, spec: MergeSpec = MergeSpec()) -> DataFrame:
+    """``dim`` with each key's validity ranges made to follow one another.
+
+    Rows that differ at most in their end or flag count once.  A version ends
+    where the next one starts, and the last one is open and current.  Versions
+    that share a start leave empty ranges.  Rows without a key are left out.
+    Repairing twice changes nothing more.
+    """
+    data = [c for c in dim.columns if c not in spec.validity]
+    present = reduce(and_, [F.col(k).isNotNull() for k in spec.keys])
+    rows = dim.where(present).select(*data, spec.start).distinct()
+    late = [c for c in ("load_timestamp",) if c in data]
+    in_order = Window.partitionBy(*spec.keys).orderBy(spec.start, *late, *[c for c in data if c not in late])
+    rows = rows.withColumn(spec.end, F.lead(spec.start).over(in_order))
+    flag = F.when(F.col(spec.end).isNull(), F.lit(spec.current_value)).otherwise(F.lit(spec.closed_value))
+    return rows.withColumn(spec.flag, flag).select(*dim.columns)

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.schema import ACCEPTED_STATUSES, BUSINESS_KEYS, DQ_RESULT_SCHEMA
+from dimloom.schema import ACCEPTED_STATUSES, BUSINESS_KEYS, COST_TYPE, DQ_RESULT_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -191,3 +191,30 @@ def check_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def overall_status(results: DataFrame) -> Column:
     """Aggregate expression: ``FAIL`` if any check failed, else ``PASS``."""
     return F.when(F.max(F.col("STATUS") == "FAIL"), F.lit("FAIL")).otherwise(F.lit("PASS"))
+
+
+def recovered_rows(rows: DataFrame, statuses: Sequence[str] = ACCEPTED_STATUSES, name: str = "UNKNOWN") -> DataFrame:
+    """Parsed visits with values that were only written differently put right.
+
+    ``rows`` hold ``bad_fields`` and ``bad_texts``, what stood in them.  A missing patient name
+    becomes ``name``; a status that differs from an accepted one by case or outer
+    spaces becomes that one; a date written dd/MM/yyyy and a cost with thousands
+    separators are read.  Fields read this way leave ``bad_fields``.
+    """
+    def text(column: str) -> Column:
+        return F.try_element_at("bad_texts", F.nullif(F.array_position("bad_fields", column), F.lit(0)).cast("int"))
+
+    day, cost = text("visit_date"), F.trim(text("treatment_cost"))
+    day = F.when(day.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & ~day.endswith("/0000"), F.try_to_date(day, "dd/MM/yyyy"))
+    cost = F.when(cost.rlike("^-?[0-9]{1,3}(,[0-9]{3})+(\\.[0-9]{1,2})?$"), F.replace(cost, F.lit(","), F.lit("")).try_cast(COST_TYPE))
+    status = F.lower(F.trim("order_status"))
+    repaired = rows.withColumns(
+        {
+            "patient_name": F.coalesce("patient_name", F.lit(name)),
+            "order_status": F.when(status.isin(list(statuses)), status).otherwise(F.col("order_status")),
+            "visit_date": F.coalesce("visit_date", day),
+            "treatment_cost": F.coalesce("treatment_cost", cost),
+        }
+    )
+    read = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in ("visit_date", "treatment_cost")]))
+    return repaired.withColumn("bad_fields", F.array_except("bad_fields", read)).drop("bad_texts")

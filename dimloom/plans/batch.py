@@ -37,6 +37,7 @@ class VisitLoad:
     ``staged_all`` may be given (a saved copy of :attr:`staged_all`, every line
     of the new files) so that headers and data lines are read from it instead
     of the lines table; ``staged`` (a saved copy of :attr:`staged`) likewise.
+    ``recovered`` rows, put right after an earlier load, join the valid ones.
     """
 
     def __init__(
@@ -48,6 +49,7 @@ class VisitLoad:
         settings: LoadSettings = LoadSettings(),
         staged: DataFrame | None = None,
         staged_all: DataFrame | None = None,
+        recovered: DataFrame | None = None,
     ) -> None:
         self.landing_files = landing_files
         self.visit_lines = visit_lines
@@ -56,17 +58,20 @@ class VisitLoad:
         self.settings = settings.started()
         self._staged = staged
         self._staged_all = staged_all
+        self._recovered = recovered
 
     # -- files -----------------------------------------------------------
     @cached_property
     def new_files(self) -> DataFrame:
+        if self.settings.any_column_order:
+            return landing.overlooked_files(self.landing_files, self.processed_files, self.settings.suffix)
         return landing.new_files(self.landing_files, self.processed_files, self.settings.suffix)
 
     @cached_property
     def files_status(self) -> DataFrame:
         if self._staged_all is not None:
-            return landing.files_with_staged_status(self.new_files, self._staged_all, self.settings.header)
-        return landing.files_with_status(self.new_files, self.visit_lines, self.settings.header)
+            return landing.files_with_staged_status(self.new_files, self._staged_all, self.settings.header, self.settings.any_column_order)
+        return landing.files_with_status(self.new_files, self.visit_lines, self.settings.header, self.settings.any_column_order)
 
     @cached_property
     def staged_all(self) -> DataFrame:
@@ -76,7 +81,10 @@ class VisitLoad:
         if self._staged_all is not None:
             return self._staged_all
         lines = self.visit_lines.join(self.new_files.select("file_name", *FILE_COLUMNS), "file_name")
-        return landing.stage_lines(landing.tokenize(lines), VISIT_SCHEMA, keep=FILE_COLUMNS, with_header=True)
+        tokens = landing.tokenize(lines)
+        if self.settings.any_column_order:
+            tokens = landing.in_column_order(tokens, self.files_status, VISIT_COLUMNS)
+        return landing.stage_lines(tokens, VISIT_SCHEMA, keep=FILE_COLUMNS, with_header=True, with_text=True)
 
     @cached_property
     def rejected_files(self) -> DataFrame:
@@ -125,7 +133,8 @@ class VisitLoad:
 
     @cached_property
     def valid_with_files(self) -> DataFrame:
-        return quality.valid_rows(self.parsed_with_files, self.rules)
+        rows = quality.valid_rows(self.parsed_with_files, self.rules)
+        return rows if self._recovered is None else rows.unionByName(self._recovered, allowMissingColumns=True)
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -135,6 +144,12 @@ class VisitLoad:
     def quarantine(self) -> DataFrame:
         return quality.quarantine_rows(self.parsed, self.rules)
 
+    @cached_property
+    def quarantine_with_text(self) -> DataFrame:
+        """The quarantined rows with their file and the original text of what
+        could not be converted (``bad_texts``); needs a saved copy of all lines."""
+        return quality.quarantine_rows(self.parsed_with_files, self.rules)
+
     def dq_results(self, count_nulls: bool = False) -> DataFrame:
         return quality.check_results(self.parsed, quality.visit_checks(self.settings.statuses, count_nulls))
 

@@ -8,6 +8,7 @@ columns, accepted statuses, cleansing steps and the report scope.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -15,6 +16,7 @@ import yaml
 
 from dimloom.operators.cleanse import CleanseSpec
 from dimloom.operators.dimension import MergeSpec
+from dimloom.plans.outputs import OutputFormat
 from dimloom.plans.settings import LoadSettings
 from dimloom.schema import VISIT_COLUMNS
 
@@ -30,6 +32,8 @@ class PipelineConfig:
     settings: LoadSettings = field(default_factory=LoadSettings)
     export_csv: bool = False
     landing_dir: str | None = None
+    archive_dir: str | None = None
+    sink: OutputFormat | None = None
 
 
 def _cleanse(t: dict[str, Any]) -> CleanseSpec:
@@ -77,22 +81,34 @@ def config_from_dict(doc: dict[str, Any]) -> PipelineConfig:
         cleanse=_cleanse(doc.get("transformations", {})),
         report_scope=doc.get("reports", {}).get("scope", "current"),
     )
-    landing_dir = sources.get("landing_dir")
+    landing_dir, sink = sources.get("landing_dir"), doc.get("sink", {})
     return PipelineConfig(
         landing_files=loc("landing_files", required=landing_dir is None),
         visit_lines=loc("visit_lines", required=landing_dir is None),
         landing_dir=landing_dir,
+        archive_dir=sources.get("archive_dir"),
         processed_files=loc("processed_files"),
         dimension=loc("dim_visits", required=False),
         audit_log=loc("audit_log", required=False),
         state_dir=doc["state_dir"],
         settings=settings,
-        export_csv=bool(doc.get("sink", {}).get("export_csv", False)),
+        export_csv=bool(sink.get("export_csv", False)),
+        sink=OutputFormat(sink["format"], {k: str(v).lower() if isinstance(v, bool) else str(v) for k, v in sink.get("options", {}).items()}) if "format" in sink else None,
     )
 
 
-def load_config(path: str, **overrides: Any) -> PipelineConfig:
-    """Read a YAML configuration file; ``overrides`` replace top-level fields."""
-    with open(path, encoding="utf-8") as fh:
-        cfg = config_from_dict(yaml.safe_load(fh))
+def load_config(*paths: str, sections: dict[str, Any] | None = None, **overrides: Any) -> PipelineConfig:
+    """Read YAML configuration files; a section of a later file, or of
+    ``sections``, replaces that of an earlier one.  ``overrides`` replace fields
+    of the result."""
+    doc: dict[str, Any] = {}
+    for path in paths:
+        with open(path, encoding="utf-8") as fh:
+            doc.update(yaml.safe_load(fh))
+    cfg = config_from_dict({**doc, **(sections or {})})
     return replace(cfg, **overrides) if overrides else cfg
+
+
+def example(name: str) -> str:
+    """Path of a configuration file that comes with the library."""
+    return os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "examples", name)

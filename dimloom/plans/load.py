@@ -7,17 +7,20 @@ Order of a run (each step writes only into the run's own folder unless noted):
 2. ``quarantine``: rows failing a row rule, with the rules they fail, malformed
    lines, and one reconciliation row per new file (lines, parsed, malformed, valid,
    invalid, accepted or rejected).
-3. ``dq``: the four check results; then the published DQ results are replaced.
+3. ``dq``: the four check results.
 4. ``snapshot``: the cleansed, deduplicated batch merged into the current
-   dimension, written as a new snapshot; merge counts are observed while it is
-   written.  The snapshot the merge read is never touched.
-5. ``reports``: the five reports from the new snapshot replace the published
-   reports (optional CSV export of the snapshot).
-6. ``audit``: the run's audit row, unless the audit log already holds its run id.
-7. ``ledger``: the consumed files with ``processed_at = run_ts``.
-8. ``commit``: the marker that makes 4, 6 and 7 visible to later runs.
-
-A run whose id is already committed does nothing.  A retry after a stop
+   dimension, written as a new snapshot.  The snapshot the merge read is never
+   touched.  All counts are taken from written rows, so a task that runs twice
+   counts once.
+5. ``audit``: the run's audit row, unless the audit log already holds its run id.
+6. ``ledger``: the consumed files with ``processed_at = run_ts``.
+7. ``commit``: the marker that makes 4, 5 and 6 visible to later runs.
+
+Only then are outputs published (DQ results, reports and, where a format is
+configured, the dimension and the audit rows) and consumed files archived.  A run that stops in
+between is completed by its retry or by the next run.
+
+A run whose id is already committed adds nothing.  A retry after a stop
 rewrites the run folder from step 1, so nothing is added twice, and no file is
 recorded as processed before its rows are in a committed snapshot.
 """
@@ -26,6 +29,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +41,10 @@ from dimloom.operators import cleanse as cleanse_ops
 from dimloom.operators import replay as replay_ops
 from dimloom.operators.dedup import latest_per_group
 from dimloom.operators.audit import audit_row
+from dimloom.operators.integrity import repaired_versions
 from dimloom.plans.batch import VisitLoad, arrival_order
 from dimloom.plans.config import PipelineConfig
+from dimloom.plans.outputs import OutputFormat
 from dimloom.plans.settings import LoadSettings
 from dimloom.plans.store import SnapshotStore
 from dimloom.schema import (
@@ -45,6 +52,7 @@ from dimloom.schema import (
     BATCH_COLUMNS,
     DIMENSION_COLUMNS,
     DIMENSION_SCHEMA,
+    DQ_RESULT_SCHEMA,
     LANDING_FILES_SCHEMA,
     LINEAGE_COLUMNS,
     PROCESSED_FILES_SCHEMA,
@@ -52,28 +60,10 @@ from dimloom.schema import (
 )
 from dimloom.session import tune
 from dimloom.sources import landing
+from dimloom.sources.dimension import empty_dimension
+from dimloom.sources.directory import archive_files, read_landing_dir
 
-STEPS = ("stage", "quarantine", "dq", "snapshot", "reports", "audit", "ledger", "commit")
-
-# CSV export options.  NULL is written as an unquoted empty field and the
-# empty string as a quoted one (""); spaces are kept, timestamps keep
-# microseconds, quotes are doubled as in RFC 4180 and fields may hold line
-# breaks.
-_CSV_COMMON = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-CSV_WRITE_OPTIONS = {**_CSV_COMMON, "nullValue": ""}
-# On reading, the parser reports an unquoted empty field as ``nullValue`` and a
-# quoted empty field as the empty string; a NUL marker keeps the two apart (a
-# text value consisting of a single NUL character would read back as NULL).
-CSV_READ_OPTIONS = {**_CSV_COMMON, "multiLine": "true", "nullValue": "\u0000"}
-
+STEPS = ("stage", "quarantine", "dq", "snapshot", "audit", "ledger", "commit")
 
 @dataclass
 class RunResult:
@@ -118,14 +108,12 @@ def write_snapshot(
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a dimension CSV export back with its declared types."""
-    from dimloom.schema import DIMENSION_SCHEMA
-
-    return spark.read.schema(DIMENSION_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+    return OutputFormat("csv").read(spark, path, DIMENSION_SCHEMA)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header so that :func:`read_csv_export` gives it back."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    OutputFormat("csv").write(df, path)
 
 
 def report_frames(snapshot: DataFrame, scope: str = "current") -> dict[str, DataFrame]:
@@ -140,10 +128,40 @@ def report_frames(snapshot: DataFrame, scope: str = "current") -> dict[str, Data
     }
 
 
-def publish_reports(store: SnapshotStore, snapshot: DataFrame, scope: str = "current") -> None:
-    """Replace each report's published folder with the report of ``snapshot``."""
-    for name, df in report_frames(snapshot, scope).items():
-        df.write.mode("overwrite").parquet(store.report_dir(name))
+def publish_reports(store: SnapshotStore, scope: str = "current", form: OutputFormat = OutputFormat()) -> None:
+    """Replace each report's published folder by the report of the newest committed snapshot."""
+    rows = store.current_part() if scope == "current" else store.current_dimension()  # open versions lie in the current part
+    for name, df in report_frames(rows, scope).items():
+        form.write(df, store.report_dir(name))
+
+
+def publish_run(store: SnapshotStore, run_id: str, settings: LoadSettings, sink: OutputFormat | None = None) -> None:
+    """Replace the published DQ results and reports by those of a committed run.
+
+    With ``sink``, everything is written in that format, the dimension and the
+    audit rows of runs not yet published included.  Repeating it changes nothing.
+    """
+    spark, form = store.spark, sink or OutputFormat()
+    form.write(spark.read.parquet(store.part(run_id, "dq_results")), store.dq_results_dir)
+    publish_reports(store, settings.report_scope, form)
+    if sink:
+        form.write(store.current_dimension(), store.output_dir("dimension"))
+        published = store.published()
+        for run in store.markers():
+            if run.run_id not in published:
+                audit = spark.read.schema(AUDIT_RECORD_SCHEMA).parquet(store.part(run.run_id, "audit"))
+                form.write(audit, f"{store.output_dir('audit')}/run={run.run_id}")
+    store.mark_published(run_id)
+
+
+def read_outputs(store: SnapshotStore, sink: OutputFormat) -> dict[str, DataFrame]:
+    """The eight outputs as published in ``sink``'s format, by name."""
+    spark = store.spark
+    outputs = {name: sink.read(spark, store.report_dir(name), df.schema) for name, df in report_frames(empty_dimension(spark)).items()}
+    outputs["dq_results"] = sink.read(spark, store.dq_results_dir, DQ_RESULT_SCHEMA)
+    outputs["dimension"] = sink.read(spark, store.output_dir("dimension"), DIMENSION_SCHEMA)
+    outputs["audit"] = sink.read(spark, store.output_dir("audit"), AUDIT_RECORD_SCHEMA)
+    return outputs
 
 
 def run_frames(
@@ -155,12 +173,13 @@ def run_frames(
     until: str | None = None,
     publish: bool = True,
     export: bool = False,
+    sink: OutputFormat | None = None,
 ) -> RunResult:
     """Run one load over the given landing tables into ``store``.
 
     ``until`` names a step of :data:`STEPS` after which the run stops without
-    committing (a staged or partial run); ``publish`` turns report publishing
-    on or off.
+    committing (a staged or partial run); ``publish`` turns publishing on or
+    off, and ``sink`` is the format to publish in.
     """
     tune(spark)
     settings = settings.started()
@@ -168,6 +187,8 @@ def run_frames(
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}")
     if store.committed(run_id):
+        if publish and store.markers()[-1].run_id == run_id and run_id not in store.published():
+            publish_run(store, run_id, settings, sink)
         current, history = store.current_parts()
         return RunResult(run_id, current, committed=True, already_committed=True, history=history)
 
@@ -181,9 +202,11 @@ def run_frames(
     # 1. stage every line of the new files once (one scan of the lines)
     staged_path = store.part(run_id, "staged")
     load.staged_all.write.mode("overwrite").parquet(staged_path)
+    recovered = store.recovered_runs()
     load = VisitLoad(
         landing_files, visit_lines, store.ledger(), store.current_part(), settings,
         staged_all=spark.read.parquet(staged_path),
+        recovered=spark.read.parquet(*[store.part(r, "recovered") for r in recovered]) if recovered else None,
     )
     kind = F.col("line_kind")
     counts = load.staged.agg(
@@ -195,59 +218,42 @@ def run_frames(
         return RunResult(run_id, None, counts)
 
     # 2. quarantine, and the per-file reconciliation of the batch
-    load.quarantine.write.mode("overwrite").parquet(store.part(run_id, "quarantine"))
+    load.quarantine_with_text.write.mode("overwrite").parquet(store.part(run_id, "quarantine"))
     load.malformed_lines.write.mode("overwrite").parquet(store.part(run_id, "malformed"))
     load.file_summary.write.mode("overwrite").parquet(store.part(run_id, "file_summary"))
     if stop("quarantine"):
         return RunResult(run_id, None, counts)
 
-    # 3. DQ results: kept with the run, then published
+    # 3. DQ results
     dq_path = store.part(run_id, "dq_results")
     load.dq_results().write.mode("overwrite").parquet(dq_path)
-    dq = spark.read.parquet(dq_path)
-    dq.write.mode("overwrite").parquet(store.dq_results_dir)
-    dq_status = "FAIL" if any(r.STATUS == "FAIL" for r in dq.select("STATUS").collect()) else "PASS"
+    dq_status = "FAIL" if any(r.STATUS == "FAIL" for r in spark.read.parquet(dq_path).select("STATUS").collect()) else "PASS"
     if stop("dq"):
         return RunResult(run_id, None, counts)
 
     # 4. merge into a new snapshot
     snapshot_path = store.part(run_id, "dimension")
-    if counts["rows_valid"] == 0 and store.markers():
+    if counts["rows_valid"] == 0 and not recovered and store.markers():
         # Nothing can change: the new snapshot is the one the run read.
         snapshot_path = previous
         merged_counts = {"rows_inserted": 0, "rows_updated": 0, "rows_overwritten": 0, "rows_superseded": 0}
     else:
-        obs_clean, obs_source, obs_merge = Observation("cleansed"), Observation("source"), Observation("merge")
-        cleansed = load.cleansed_with_files.observe(obs_clean, F.count(F.lit(1)).alias("n"))
+        cleansed_path = store.part(run_id, "cleansed")
+        load.cleansed_with_files.write.mode("overwrite").parquet(cleansed_path)
+        cleansed = spark.read.parquet(cleansed_path)
         source = landing.with_lineage(load.latest(cleansed), settings.run_ts).select(*BATCH_COLUMNS, *LINEAGE_COLUMNS)
-        source = source.observe(obs_source, F.count(F.lit(1)).alias("n"))
-        tag = F.col("_tag")
-        tagged = dimension.merge_tagged(source, load.target, settings.as_of, settings.merge).observe(
-            obs_merge,
-            F.count_if(tag == dimension.TAG_INSERTED).alias("rows_inserted"),
-            F.count_if(tag == dimension.TAG_CLOSED).alias("rows_updated"),
-            F.count_if(tag == dimension.TAG_OVERWRITTEN).alias("rows_overwritten"),
-        )
-        snapshot_path, closed_part = write_snapshot(spark, tagged, snapshot_path, settings.merge)
-        history = history + ([closed_part] if closed_part else [])
-        merged_counts = dict(obs_merge.get)
-        merged_counts["rows_superseded"] = obs_clean.get["n"] - obs_source.get["n"]
+        tagged = dimension.merge_tagged(source, load.target, settings.as_of, settings.merge).withColumn("_was", F.col("_tag"))
+        snapshot_path, closed_part = write_snapshot(spark, tagged, snapshot_path, settings.merge, extra=("_was",))
+        parts = [snapshot_path, *([closed_part] if closed_part else [])]
+        history = history + parts[1:]
+        merged = spark.read.schema("_was string").parquet(*parts).withColumnRenamed("_was", "_tag")
+        merged_counts = dimension.merge_counts(merged).collect()[0].asDict()
+        merged_counts["rows_superseded"] = cleansed.count() - cleansed.select(*settings.merge.keys).distinct().count()
     counts.update(merged_counts)
     if stop("snapshot"):
         return RunResult(run_id, snapshot_path, counts, history=history)
 
-    # 5. reports from the new snapshot (open versions live in the current part)
-    snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path, *history)
-    if settings.report_scope == "current":
-        snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path)
-    if publish:
-        publish_reports(store, snapshot, settings.report_scope)
-    if export:
-        export_csv(spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path, *history), store.export_dir(run_id))
-    if stop("reports"):
-        return RunResult(run_id, snapshot_path, counts, history=history)
-
-    # 6. audit row, once per run id
+    # 5. audit row, once per run id
     record = {
         "run_id": run_id,
         "run_ts": settings.run_ts,
@@ -262,7 +268,7 @@ def run_frames(
     if stop("audit"):
         return RunResult(run_id, snapshot_path, record, history=history)
 
-    # 7. files consumed by this run
+    # 6. files consumed by this run
     ledger_rows = load.accepted_files.select(
         "file_name", F.lit(settings.run_ts).cast("timestamp").alias("processed_at")
     )
@@ -271,11 +277,23 @@ def run_frames(
     if stop("ledger"):
         return RunResult(run_id, snapshot_path, record, history=history)
 
-    # 8. commit
-    store.commit(run_id, settings.run_ts, snapshot_path, n_files, history)
+    # 7. commit
+    load.accepted_files.write.mode("overwrite").parquet(store.part(run_id, "consumed"))
+    store.commit(run_id, settings.run_ts, snapshot_path, n_files, history, recovered)
+    if publish:
+        publish_run(store, run_id, settings, sink)
+    if export:
+        export_csv(store.current_dimension(), store.export_dir(run_id))
     return RunResult(run_id, snapshot_path, record, committed=True, history=history)
 
 
+def archive_consumed(spark: SparkSession, store: SnapshotStore, archive_dir: str) -> None:
+    """Move the landing files of the newest committed load that consumed any to ``archive_dir``."""
+    loads = [m.run_id for m in store.markers() if m.files]
+    if loads:
+        archive_files(spark.read.parquet(store.part(loads[-1], "consumed")), archive_dir)
+
+
 def run_load(
     spark: SparkSession,
     config: PipelineConfig,
@@ -290,16 +308,19 @@ def run_load(
     if changes:
         settings = replace(settings, **changes)
     store = store_of(spark, config)
+    if config.archive_dir:
+        archive_consumed(spark, store, config.archive_dir)  # of a run that stopped after its commit
     landing_files, visit_lines = landing_tables(spark, config)
-    return run_frames(spark, store, landing_files, visit_lines, settings, until=until, export=config.export_csv)
+    result = run_frames(spark, store, landing_files, visit_lines, settings, until=until, export=config.export_csv, sink=config.sink)
+    if config.archive_dir and result.committed:
+        archive_consumed(spark, store, config.archive_dir)
+    return result
 
 
 def landing_tables(spark: SparkSession, config: PipelineConfig) -> tuple[DataFrame, DataFrame]:
     """The landing file list and lines: from the configured landing directory
     (files ending in the configured suffix), else from the two tables."""
     if config.landing_dir:
-        from dimloom.sources.directory import read_landing_dir
-
         return read_landing_dir(spark, config.landing_dir, f"*{config.settings.suffix}")
     return (
         spark.read.schema(LANDING_FILES_SCHEMA).parquet(config.landing_files),
@@ -329,7 +350,7 @@ def replay_by_daily_loads(spark: SparkSession, config: PipelineConfig) -> list[R
         settings = config.settings.for_day(d)
         todays = landing_files.where(day == F.lit(d))
         results.append(run_frames(spark, store, todays, visit_lines, settings, publish=False))
-    publish_reports(store, store.current_dimension(), config.settings.report_scope)
+    publish_reports(store, config.settings.report_scope, config.sink or OutputFormat())
     return results
 
 
@@ -392,9 +413,8 @@ def replay_history(spark: SparkSession, config: PipelineConfig, run_id: str | No
         "overwrite"
     ).parquet(store.part(run_id, "ledger"))
     n_files = spark.read.parquet(store.part(run_id, "ledger")).count()
-    snapshot = spark.read.schema(DIMENSION_SCHEMA).parquet(snapshot_path, *history)
-    publish_reports(store, snapshot, settings.report_scope)
     store.commit(run_id, settings.run_ts, snapshot_path, n_files, history)
+    publish_reports(store, settings.report_scope, config.sink or OutputFormat())
     return RunResult(run_id, snapshot_path, committed=True, history=history)
 
 
@@ -494,9 +514,49 @@ def compact_history(spark: SparkSession, config: PipelineConfig, run_id: str, fi
     rows.repartitionByRange(n, *spec.keys, spec.start).sortWithinPartitions(*spec.keys, spec.start).write.mode(
         "overwrite"
     ).parquet(target)
-    # A maintenance run consumes no files and adds no audit row.
-    spark.createDataFrame([], PROCESSED_FILES_SCHEMA).write.mode("overwrite").parquet(store.part(run_id, "ledger"))
-    spark.createDataFrame([], AUDIT_RECORD_SCHEMA).write.mode("overwrite").parquet(store.part(run_id, "audit"))
-    latest = store.markers()[-1]
-    store.commit(run_id, latest.run_ts, current, 0, [target])
+    _commit_maintenance(store, run_id, current, [target])
     return RunResult(run_id, current, committed=True, history=[target])
+
+
+def _commit_maintenance(store: SnapshotStore, run_id: str, current: str, history: list[str]) -> None:
+    """Commit a run that consumes no files and adds no audit row."""
+    for name, schema in (("ledger", PROCESSED_FILES_SCHEMA), ("audit", AUDIT_RECORD_SCHEMA)):
+        store.spark.createDataFrame([], schema).write.mode("overwrite").parquet(store.part(run_id, name))
+    marks = store.markers()
+    store.commit(run_id, marks[-1].run_ts if marks else dt.datetime.now(dt.timezone.utc), current, 0, history)
+
+
+def repair_history(spark: SparkSession, config: PipelineConfig, run_id: str) -> RunResult:
+    """Put the validity ranges of the newest snapshot right (see
+    :func:`~dimloom.operators.integrity.repaired_versions`) and commit the result as
+    a new snapshot that later loads go on from.
+
+    Rows without a key go to the run's quarantine.  Safe to retry.
+    """
+    store, spec = store_of(spark, config), config.settings.merge
+    if not store.committed(run_id):
+        rows = store.current_dimension()
+        keyed = reduce(and_, [F.col(k).isNotNull() for k in spec.keys])
+        rows.where(~keyed).write.mode("overwrite").parquet(store.part(run_id, "quarantine"))
+        repaired = repaired_versions(rows, spec).withColumn("_tag", F.lit(dimension.TAG_BYPASS))
+        current, closed = write_snapshot(spark, repaired, store.part(run_id, "dimension"), spec)
+        _commit_maintenance(store, run_id, current, [closed] if closed else [])
+    current, history = store.current_parts()
+    return RunResult(run_id, current, committed=True, history=history)
+
+
+def recover_quarantine(spark: SparkSession, config: PipelineConfig, run_id: str) -> DataFrame:
+    """Put right what a committed run quarantined only for how it was written.
+
+    Recovered rows are saved where the next load merges them, the others with
+    the rules they still fail.  Returns all of them, with ``failed_rules`` and ``recovered``.
+    """
+    store, settings = store_of(spark, config), config.settings
+    rules = quality.visit_row_rules(settings.statuses, settings.merge.keys)
+    rows = quality.recovered_rows(spark.read.parquet(store.part(run_id, "quarantine")), settings.statuses)
+    checked = rows.withColumn("failed_rules", quality.failed_rules(rules)).withColumn("recovered", F.size("failed_rules") == 0)
+    checked.write.mode("overwrite").parquet(store.part(run_id, "reviewed"))
+    checked = spark.read.parquet(store.part(run_id, "reviewed"))
+    checked.where(~F.col("recovered")).drop("recovered").write.mode("overwrite").parquet(store.part(run_id, "unrecovered"))
+    checked.where("recovered").drop("recovered", "failed_rules").write.mode("overwrite").parquet(store.part(run_id, "recovered"))
+    return checked

@@ -31,6 +31,8 @@ class LoadSettings:
     ``report_scope`` is ``"current"`` (reports over open versions, so a
     corrected cost counts once) or ``"all"`` (every version).  ``run_id``,
     ``run_ts`` and ``as_of`` are those of the moment a load starts unless given.
+    ``any_column_order`` also takes files that name the columns in another order,
+    have the suffix in other case, or arrived again after they were processed.
     """
 
     pipeline_name: str = "visits_daily_load"
@@ -43,6 +45,7 @@ class LoadSettings:
     merge: MergeSpec = field(default_factory=MergeSpec)
     cleanse: CleanseSpec = VISIT_CLEANSE
     report_scope: str = "current"
+    any_column_order: bool = False
 
     def started(self) -> "LoadSettings":
         """The same settings with the missing ones of ``run_id``, ``run_ts`` and ``as_of`` taken from the clock."""

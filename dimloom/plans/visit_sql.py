@@ -436,3 +436,124 @@ FROM valid_f
 WHERE date_diff('day', visit_date, CAST(arrived_at AS DATE)) >= 180
 GROUP BY file_name, arrived_at
 """
+
+
+def _one_per_visit(batch: str, by: str, where: str) -> str:
+    """All visits, one row per ``by``: a row of ``batch`` first, then the latest dimension row."""
+    order = ["fresh", "arrived_at", "file_name", "line_no", "effective_start_date", "load_timestamp", *_VISIT.split(", ")]
+    return BATCH_CTES + f"""
+, rows_of_visits AS (
+  SELECT {_VISIT}, 1 AS fresh, arrived_at, file_name, line_no,
+    CAST(NULL AS DATE) AS effective_start_date, CAST(NULL AS TIMESTAMP) AS load_timestamp FROM {batch}
+  UNION ALL
+  SELECT {_VISIT}, 0, NULL, NULL, NULL, effective_start_date, load_timestamp FROM dim_visits
+),
+visits AS (
+  SELECT {_VISIT} FROM rows_of_visits WHERE {where}
+  QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in order)}) = 1
+)
+"""
+
+
+_DATED_VISITS = _one_per_visit("valid_f", "patient_id, visit_date", "patient_id IS NOT NULL AND visit_date IS NOT NULL")
+
+HISTORY_BY_VISIT_DATE_SQL = _DATED_VISITS + f"""
+, marked AS (
+  SELECT *, row_number() OVER w = 1 OR treatment_cost IS DISTINCT FROM lag(treatment_cost) OVER w AS opens
+  FROM visits WINDOW w AS (PARTITION BY patient_id ORDER BY visit_date)
+),
+versions AS (
+  SELECT *, lead(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date) AS next_start FROM marked WHERE opens
+)
+SELECT {_VISIT}, visit_date AS effective_start_date, next_start AS effective_end_date,
+  CASE WHEN next_start IS NULL THEN 'Y' ELSE 'N' END AS is_current FROM versions
+"""
+
+READMISSIONS_SQL = _DATED_VISITS + """
+, registered AS (SELECT * FROM visits WHERE patient_id <> 9999999999),
+discharged AS (
+  SELECT trim(hospital_name, ' ') AS hospital_name, EXISTS (
+    SELECT 1 FROM registered a WHERE a.patient_id = d.patient_id AND a.order_status = 'admitted'
+      AND a.visit_date - d.visit_date BETWEEN 1 AND 30) AS again
+  FROM registered d WHERE order_status = 'discharged'
+)
+SELECT hospital_name, count(*) AS discharges, count(*) FILTER (again) AS readmitted,
+  CAST(count(*) FILTER (again) AS DOUBLE) / count(*) AS readmission_rate
+FROM discharged GROUP BY hospital_name
+"""
+
+LOAD_EVERY_VISIT_SQL = _one_per_visit(
+    "cleansed_f",
+    "patient_id, visit_date, CASE WHEN patient_id = 9999999999 THEN lower(trim(patient_name, ' ')) END",
+    "patient_id IS NOT NULL",
+) + f"SELECT {_VISIT} FROM visits"
+
+UNUSUAL_BILLS_SQL = BATCH_CTES + """
+, costs AS (
+  SELECT lower(trim(disease, ' ')) AS d, treatment_cost AS c,
+    row_number() OVER (PARTITION BY lower(trim(disease, ' ')) ORDER BY treatment_cost) AS i,
+    count(*) OVER (PARTITION BY lower(trim(disease, ' '))) AS n
+  FROM cur WHERE treatment_cost > 0
+),
+usual AS (
+  SELECT d, CAST(sum(c) AS DECIMAL(30,3)) * CASE count(*) WHEN 1 THEN 1.0 ELSE 0.5 END AS usual_cost
+  FROM costs WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY d
+)
+SELECT file_name, line_no, patient_id, disease, treatment_cost, CAST(usual_cost AS DECIMAL(19,3)) AS usual_cost
+FROM cleansed_f JOIN usual ON d IS NOT DISTINCT FROM lower(trim(disease, ' '))
+WHERE treatment_cost > 50 * usual_cost OR treatment_cost * 50 < usual_cost
+"""
+
+REVENUE_AS_REPORTED_SQL = """
+WITH dates AS (
+  SELECT i, last_day(make_date(2023, i, 1)) AS as_of FROM (SELECT CAST(range AS INTEGER) AS i FROM range(1, 13))
+),
+stated AS (
+  SELECT i, as_of, strftime(visit_date, '%Y-%m') AS month, sum(treatment_cost) AS revenue
+  FROM dim_visits JOIN dates ON effective_start_date <= as_of AND (effective_end_date IS NULL OR effective_end_date > as_of)
+  GROUP BY ALL
+),
+shown AS (SELECT i, month FROM stated UNION SELECT i + 1, month FROM stated WHERE i < 12)
+SELECT d.as_of, s.month, CAST(n.revenue AS DECIMAL(28,2)) AS monthly_revenue,
+  CAST(coalesce(n.revenue, 0) - coalesce(b.revenue, 0) AS DECIMAL(28,2)) AS change
+FROM shown s JOIN dates d ON d.i = s.i
+LEFT JOIN stated n ON n.i = s.i AND n.month IS NOT DISTINCT FROM s.month
+LEFT JOIN stated b ON b.i = s.i - 1 AND b.month IS NOT DISTINCT FROM s.month
+"""
+
+REPAIR_DIMENSION_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT {_VISIT}, load_timestamp, source_file, effective_start_date FROM dim_visits WHERE patient_id IS NOT NULL
+),
+placed AS (
+  SELECT *, lead(effective_start_date) OVER (PARTITION BY patient_id ORDER BY effective_start_date, load_timestamp,
+    {", ".join(f"{c} NULLS FIRST" for c in [*_VISIT.split(", "), "source_file"])}) AS next_start
+  FROM versions
+)
+SELECT {_VISIT}, load_timestamp, source_file, effective_start_date, next_start AS effective_end_date,
+  CASE WHEN next_start IS NULL THEN 'Y' ELSE 'N' END AS is_current FROM placed
+"""
+
+RECOVER_QUARANTINED_ROWS_SQL = BATCH_CTES + f"""
+, repaired AS (
+  SELECT t.file_name, t.line_no, t.patient_id, coalesce(t.patient_name, 'UNKNOWN') AS patient_name, t.doctor_name, t.disease,
+    t.hospital_name, t.city,
+    coalesce(t.visit_date, CASE WHEN regexp_full_match(f7, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND NOT ends_with(f7, '/0000')
+      THEN CAST(try_strptime(f7, '%d/%m/%Y') AS DATE) END) AS visit_date,
+    coalesce(t.treatment_cost, CASE WHEN regexp_full_match(trim(f8, ' '), '-?[0-9]{{1,3}}(,[0-9]{{3}})+(\\.[0-9]{{1,2}})?')
+      THEN TRY_CAST(replace(trim(f8, ' '), ',', '') AS DECIMAL(18,2)) END) AS treatment_cost,
+    CASE WHEN lower(trim(t.order_status, ' ')) IN ({_STATUSES}) THEN lower(trim(t.order_status, ' ')) ELSE t.order_status END AS order_status,
+    f1, f7, f8
+  FROM typed t WHERE NOT EXISTS (SELECT 1 FROM valid_f v WHERE v.file_name = t.file_name AND v.line_no = t.line_no)
+),
+judged AS (
+  SELECT *, list_filter([
+    CASE WHEN patient_id IS NULL THEN 'PATIENT_ID_NULL_TEST' END,
+    CASE WHEN treatment_cost IS NULL OR treatment_cost < 0 THEN 'TREATMENT_COST_POSITIVE_TEST' END,
+    CASE WHEN order_status IS NULL OR order_status NOT IN ({_STATUSES}) THEN 'ORDER_STATUS_VALIDATION' END,
+    CASE WHEN (f1 IS NOT NULL AND patient_id IS NULL) OR (f7 IS NOT NULL AND visit_date IS NULL)
+      OR (f8 IS NOT NULL AND treatment_cost IS NULL) THEN 'FIELD_TYPE_TEST' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM repaired
+)
+SELECT file_name, line_no, {_VISIT}, failed_rules, len(failed_rules) = 0 AS recovered FROM judged
+"""

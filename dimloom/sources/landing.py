@@ -12,12 +12,13 @@ joined to the (much smaller) file list, and tokenized row by row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimloom.functions.csv import csv_field, csv_field_count, csv_raw_fields
+from dimloom.functions.csv import csv_field, csv_field_count, csv_fields, csv_raw_fields
 from dimloom.functions.parse import strict_bigint, strict_date, strict_decimal
 from dimloom.schema import EXPECTED_HEADER, VISIT_SCHEMA
 
@@ -38,12 +39,36 @@ def new_files(landing_files: DataFrame, processed_files: DataFrame, suffix: str
     )
 
 
-def files_with_status(files: DataFrame, visit_lines: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
+def overlooked_files(landing_files: DataFrame, processed_files: DataFrame, suffix: str = ".csv") -> DataFrame:
+    """As :func:`new_files`, with ``suffix`` in any case, and with processed files that arrived again later."""
+    files = landing_files.where(F.lower("file_name").endswith(suffix.lower())).select("file_name", "file_path", "arrived_at")
+    done = processed_files.groupBy(F.col("file_name").alias("_name")).agg(F.max("processed_at").alias("_at"))
+    return files.join(done, (F.col("file_name") == F.col("_name")) & (F.col("_at") >= F.col("arrived_at")), "left_anti")
+
+
+def _status(expected_header: str, any_order: bool) -> Column:
+    """Accepted when the header is exactly ``expected_header``, or names its fields in any order."""
+    fits = F.col("header") == F.lit(expected_header)
+    if any_order:
+        names = F.array(*[F.lit(c) for c in sorted(expected_header.split(","))])
+        fits = F.array_sort(csv_fields(csv_raw_fields("header"))) == names
+    return F.when(fits, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+
+
+def files_with_status(files: DataFrame, visit_lines: DataFrame, expected_header: str = EXPECTED_HEADER, any_order: bool = False) -> DataFrame:
     """``files`` plus ``header`` (the text of line 1, NULL without lines) and
-    ``status``: accepted when the header is exactly ``expected_header``."""
+    ``status`` (see :func:`_status`)."""
     headers = visit_lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    status = F.when(F.col("header") == F.lit(expected_header), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return files.join(headers, "file_name", "left").withColumn("status", status)
+    return files.join(headers, "file_name", "left").withColumn("status", _status(expected_header, any_order))
+
+
+def in_column_order(tokens: DataFrame, files_status: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``tokens`` with the fields of complete lines in the order of ``columns``, whatever the order in their file's header."""
+    names = files_status.where(F.col("status") == ACCEPTED).select("file_name", csv_fields(csv_raw_fields("header")).alias("_names"))
+    ordered = F.array(*[F.try_element_at("_raw", F.array_position("_names", c).cast("int")) for c in columns])
+    complete = F.col("_names").isNotNull() & (F.col("field_count") == len(columns))
+    joined = tokens.join(names, "file_name", "left")
+    return joined.withColumn("_raw", F.when(complete, ordered).otherwise(F.col("_raw"))).drop("_names")
 
 
 def rejected_files(files_status: DataFrame) -> DataFrame:
@@ -100,6 +125,7 @@ def stage_lines(
     schema: T.StructType = VISIT_SCHEMA,
     keep: tuple[str, ...] = (),
     with_header: bool = False,
+    with_text: bool = False,
 ) -> DataFrame:
     """Classify every tokenized line and convert the well-formed ones, in one pass.
 
@@ -109,7 +135,8 @@ def stage_lines(
     fails its conversion becomes NULL and its name enters ``bad_fields``
     (schema order).  ``line`` and ``field_count`` are kept for malformed lines
     only.  Columns: ``file_name``, ``line_no``, ``line_kind``, ``line``,
-    ``field_count``, the schema's columns, ``bad_fields``, then ``keep``.
+    ``field_count``, the schema's columns, ``bad_fields``, then ``keep``, and
+    ``bad_texts`` (what stood in the ``bad_fields``) if ``with_text``.
     """
     n = len(schema)
     kind = (
@@ -130,12 +157,14 @@ def stage_lines(
         F.when(parsed, F.col("_raw")).alias("_raw"),
     )
     typed = []
-    failures = []
+    failures, texts = [], []
     for i, field in enumerate(schema.fields):
         text = csv_field(F.col("_raw"), i)
         typed.append(_convert(text, field.dataType).alias(field.name))
         if not isinstance(field.dataType, T.StringType):
-            failures.append(F.when(text.isNotNull() & _convert(text, field.dataType).isNull(), F.lit(field.name)))
+            failed = text.isNotNull() & _convert(text, field.dataType).isNull()
+            failures.append(F.when(failed, F.lit(field.name)))
+            texts.append(F.when(failed, text))
     bad = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
     row = F.struct(
         F.col("file_name").alias("file_name"),
@@ -146,6 +175,7 @@ def stage_lines(
         *typed,
         F.when(parsed, bad).alias("bad_fields"),
         *[F.col(k).alias(k) for k in keep],
+        *([F.when(parsed, F.array_compact(F.array(*texts))).alias("bad_texts")] if with_text else []),
     )
     # The row comes out of a one-element generator: filters on its columns
     # (line kind, row rules) then stay above it and cannot be pushed into the
@@ -158,10 +188,9 @@ def header_rows(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("line_kind") == HEADER).select("file_name", F.col("line").alias("header"))
 
 
-def files_with_staged_status(files: DataFrame, staged: DataFrame, expected_header: str = EXPECTED_HEADER) -> DataFrame:
+def files_with_staged_status(files: DataFrame, staged: DataFrame, expected_header: str = EXPECTED_HEADER, any_order: bool = False) -> DataFrame:
     """As :func:`files_with_status`, with headers read from a staged table."""
-    status = F.when(F.col("header") == F.lit(expected_header), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return files.join(header_rows(staged), "file_name", "left").withColumn("status", status)
+    return files.join(header_rows(staged), "file_name", "left").withColumn("status", _status(expected_header, any_order))
 
 
 def malformed_rows(staged: DataFrame) -> DataFrame:
