@@ -22,6 +22,7 @@ from dimloom.plans.load import export_csv, read_csv_export, read_outputs, replay
 from dimloom.schema import BATCH_COLUMNS, DIMENSION_SCHEMA, LINEAGE_COLUMNS, TOTAL_TYPE
 from dimloom.session import scratch_path, tune
 from dimloom.sources import landing
+from dimloom.sources.directory import file_name
 from dimloom.sources.dimension import read_dimension_or_empty
 from dimloom.sources.tables import read_table, table_path
 
@@ -172,5 +173,5 @@ def load_directory(spark: SparkSession, config: PipelineConfig) -> DataFrame:
     consumed = spark.read.parquet(store.part(run_id, "consumed")).select("file_name")
     rows = landing.parsed_rows(spark.read.parquet(store.part(run_id, "staged"))).join(consumed, "file_name", "left_semi")
     archived = spark.read.format("binaryFile").load(config.archive_dir)
-    archived = archived.select(F.col("_metadata.file_name").alias("file_name"), F.col("length").alias("archived_bytes"))
+    archived = archived.select(file_name().alias("file_name"), F.col("length").alias("archived_bytes"))
     return rows.join(archived, "file_name", "left").select(*BATCH_COLUMNS, "archived_bytes")

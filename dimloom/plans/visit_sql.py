@@ -557,3 +557,64 @@ judged AS (
 )
 SELECT file_name, line_no, {_VISIT}, failed_rules, len(failed_rules) = 0 AS recovered FROM judged
 """
+
+_NAMES = f"list_transform(regexp_extract_all(',' || {{line}}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), lambda x: {_unquote('x')})"
+_IN_ORDER = ", ".join(f"'{c}'" for c in _VISIT.split(", "))
+
+
+def _swapped(sql: str, *changes: tuple[str, str]) -> str:
+    for old, new in changes:
+        if old not in sql:
+            raise ValueError(f"not in the statement: {old}")
+        sql = sql.replace(old, new)
+    return sql
+
+
+# The shared chain with files of any column order and suffix case, and files that arrived again.
+LOAD_OVERLOOKED_FILES_SQL = _swapped(
+    BATCH_CTES,
+    ("ends_with(file_name, '.csv')", "ends_with(lower(file_name), '.csv')"),
+    ("p.file_name = l.file_name)", "p.file_name = l.file_name AND p.processed_at >= l.arrived_at)"),
+    (f"h.line = '{EXPECTED_HEADER}'", f"list_sort({_NAMES.format(line='h.line')}) = list_sort([{_IN_ORDER}])"),
+    ("v.line, a.file_path, a.arrived_at,", f"v.line, a.file_path, a.arrived_at, {_NAMES.format(line='a.header')} AS names,"),
+    ("    {0}\n  FROM tokens WHERE len(raw) = 9".format(_FIELDS), "    {0}\n  FROM (SELECT * REPLACE (list_transform([{1}], lambda c: raw[list_position(names, c)]) AS raw) FROM tokens WHERE len(raw) = 9)".format(_FIELDS, _IN_ORDER)),
+) + _merge("cleansed_source", _DISTINCT_T1, _DISTINCT_T2)
+
+TRACE_LINES_SQL = BATCH_CTES + f"""
+, merged AS (
+  SELECT s.file_name, s.line_no, max(CASE WHEN t.patient_id IS NULL THEN 0 WHEN {_DISTINCT_T2} THEN 3 WHEN {_DISTINCT_T1} THEN 2 ELSE 1 END) AS done
+  FROM cleansed_source s LEFT JOIN cur t ON t.patient_id = s.patient_id GROUP BY ALL
+)
+SELECT file_name, line_no, CASE
+  WHEN n.file_name IS NULL THEN 'skipped_file'
+  WHEN n.status = 'rejected' THEN 'held_back'
+  WHEN line_no = 1 THEN 'header'
+  WHEN length(l.line) = 0 THEN 'empty'
+  WHEN (file_name, line_no) IN (SELECT (file_name, line_no) FROM malformed) THEN 'malformed'
+  WHEN (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM valid_f) THEN 'invalid'
+  WHEN (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM dedup_f) THEN 'repeated'
+  WHEN (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM cleansed_f) THEN 'no_cost'
+  WHEN m.done IS NULL THEN 'superseded'
+  ELSE ['inserted', 'unchanged', 'overwritten', 'versioned'][m.done + 1] END AS outcome
+FROM visit_lines l LEFT JOIN file_status n USING (file_name) LEFT JOIN merged m USING (file_name, line_no)
+"""
+
+EXPORT_RUN_OUTPUTS_SQL = f"""
+WITH dim AS ({VISITS_ETL_RUN_SQL}),
+open_rows AS (SELECT * FROM dim WHERE is_current = 'Y'),
+audit AS ({AUDIT_RECORD_SQL}),
+outputs AS (
+  SELECT 'doctor_revenue' AS output, doctor_name AS item, sum(treatment_cost) AS value FROM open_rows GROUP BY doctor_name
+  UNION ALL SELECT 'disease_revenue', disease, sum(treatment_cost) FROM open_rows GROUP BY disease
+  UNION ALL SELECT 'monthly_revenue', strftime(visit_date, '%Y-%m'), sum(treatment_cost) FROM open_rows GROUP BY ALL
+  UNION ALL SELECT 'doctor_visits', doctor_name, count(*) FROM open_rows GROUP BY doctor_name
+  UNION ALL SELECT 'dq_results', TEST_NAME, FAILED_COUNT FROM ({DQ_VALIDATE_BATCH_SQL})
+  UNION ALL SELECT 'audit', 'rows_read', rows_read FROM audit
+  UNION ALL SELECT 'audit', 'rows_valid', rows_valid FROM audit
+  UNION ALL SELECT 'audit', 'rows_inserted', rows_inserted FROM audit
+  UNION ALL SELECT 'audit', 'rows_updated', rows_updated FROM audit
+  UNION ALL SELECT 'dimension', 'rows', count(*) FROM dim
+  UNION ALL SELECT 'running_revenue', 'rows', count(*) FROM open_rows
+)
+SELECT output, item, CAST(value AS DECIMAL(28,2)) AS value FROM outputs
+"""
