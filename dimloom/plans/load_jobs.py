@@ -9,6 +9,7 @@ never writes next to its inputs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -29,11 +30,11 @@ from dimloom.sources.tables import read_table, table_path
 LOAD_DAY = dt.date(2024, 7, 1)
 
 
-def tables_config(spark: SparkSession, tables_dir: str, *more: str, **overrides) -> PipelineConfig:
+def tables_config(spark: SparkSession, tables_dir: str, state_dir: str | None = None, more: Sequence[str] = (), **overrides) -> PipelineConfig:
     """The example configuration over the tables of ``tables_dir``, for the load of 1 July 2024.
 
     ``more`` names further configuration files of the library, read after it."""
-    sections = {"sources": {"tables_dir": tables_dir, "suffix": ".csv"}, "state_dir": scratch_path(spark, "visits-load")}
+    sections = {"sources": {"tables_dir": tables_dir, "suffix": ".csv"}, "state_dir": state_dir or scratch_path(spark, "visits-load")}
     cfg = load_config(*map(example, ("visits.yaml", *more)), sections=sections)
     return replace(cfg, **{"settings": cfg.settings.for_day(LOAD_DAY), **overrides})
 
@@ -144,7 +145,7 @@ def export_run_outputs(spark: SparkSession, tables_dir: str, *formats: str) -> D
     row, and one with the number of rows of the dimension and of the running total:
     output, item, value.
     """
-    cfg = tables_config(spark, tables_dir, *(formats or ("csv_outputs.yaml",)))
+    cfg = tables_config(spark, tables_dir, more=formats or ("csv_outputs.yaml",))
     run = run_load(spark, cfg)
     outputs = read_outputs(store_of(spark, cfg), cfg.sink)
 

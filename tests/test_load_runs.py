@@ -13,6 +13,7 @@ from dimloom.operators.integrity import integrity_problems
 from dimloom.plans import load as load_plan
 from dimloom.plans.config import PipelineConfig
 from dimloom.plans.load import STEPS, read_csv_export, run_load, store_of
+from dimloom.plans.outputs import CSV_READ_OPTIONS
 from dimloom.plans.settings import LoadSettings
 from dimloom.schema import EXPECTED_HEADER
 from tests.helpers import landing_tables
@@ -161,7 +162,7 @@ def test_csv_export_round_trip(spark, folder):
     assert back.where(F.col("patient_name") == "").count() == 0  # "" was NULL in the file
     extra = spark.createDataFrame([("a\nb", ""), (None, " x ")], "s string, t string")
     load_plan.export_csv(extra, f"{folder}/extra")
-    got = spark.read.options(**load_plan.CSV_READ_OPTIONS).schema("s string, t string").csv(f"{folder}/extra").collect()
+    got = spark.read.options(**CSV_READ_OPTIONS).schema("s string, t string").csv(f"{folder}/extra").collect()
     assert sorted(map(tuple, got), key=str) == sorted([("a\nb", ""), (None, " x ")], key=str)
 
 
