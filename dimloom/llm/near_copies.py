@@ -24,6 +24,7 @@ copies cost no more than one.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -105,8 +106,11 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(mix(np.array([np.sum(mix(shingles) * mix(place), dtype=np.uint64)])).view(np.int64)[0])
 
 
-def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(node, shingles) for at least the nodes of ``wanted`` (doc_id, node).
+def _packed(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(node, packed) for at least the nodes of ``wanted`` (doc_id, node): one compressed text of each.
+
+    A text takes about a quarter of the room of its shingles' hashes, so texts
+    travel and the sets are made again where they are compared.
 
     A bitmap of hashed document ids, of fixed size, lets most tasks skip
     documents that nothing asks for; what passes by chance does no harm.
@@ -122,20 +126,37 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             slots = rows["slot"].to_numpy()
             asked = pa.array((bitmap.value[slots // 32] >> (slots % 32)) & 1 == 1)
             for _, block in _batches([rows.filter(asked)]):
-                sets = shingle_sets(block, width)
-                yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
+                nodes = [_node(s) for s in shingle_sets(block, width)]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([zlib.compress(t, 1) for t in block], pa.binary())], ["node", "packed"])
 
-    found = texts.select("text", slot.alias("slot")).mapInArrow(find, "node long, shingles array<long>")
+    found = texts.select("text", slot.alias("slot")).mapInArrow(find, "node long, packed binary")
     return found.join(wanted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
 
 
+def _unpacked(packed: Iterator[bytes], width: int) -> Iterator[np.ndarray]:
+    """The shingle sets of compressed texts, made in blocks of bounded size."""
+    for block in blocks(zlib.decompress(p) for p in packed):
+        yield from shingle_sets(block, width)
+
+
 def _links(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = saved(_sets(texts, nodes.select("doc_id", "node").join(asked, "node"), width), "sets")
-    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    packed = saved(_packed(texts, nodes.select("doc_id", "node").join(asked, "node"), width), "packed")
+    a, b = (packed.select(F.col("node").alias(x), F.col("packed").alias(f"of_{x}")) for x in "ab")
+
+    def compare(frames):
+        for rows in frames:
+            ends = _unpacked((p.as_py() for pair in zip(rows["of_a"], rows["of_b"], strict=True) for p in pair), width)
+            alike = [_alike(x, y, percent) for x, y in zip(ends, ends, strict=True)]
+            yield rows.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+
+
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -168,8 +189,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     unfinished = _open_regions(regions.where(F.col("outside") > PIVOTS).select("region", "node"), groups).select("region", "node")
     split = saved(_open_regions(_split(unfinished, pivots, nodes, percent), groups), "split")
     if not split.isEmpty():
-        sets = _sets(texts, nodes.select("doc_id", "node").join(split.select("node").distinct(), "node"), width)
-        groups = components(links.unionByName(saved(_compared(split.join(sets, "node"), percent), "more-links")))
+        packed = _packed(texts, nodes.select("doc_id", "node").join(split.select("node").distinct(), "node"), width)
+        groups = components(links.unionByName(saved(_compared(split.join(packed, "node"), width, percent), "more-links")))
 
     named = described.select("doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -253,16 +274,17 @@ def _split(unfinished: DataFrame, pivots: DataFrame, nodes: DataFrame, percent:
     return homes.select(F.col("pivot").alias("region"), "node").union(rest).distinct()
 
 
-def _compared(regions: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect the groups of each region (region, node, component, shingles), all pairs compared."""
+def _compared(regions: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the groups of each region (region, node, component, packed), all pairs compared."""
     blocks = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = regions.join(blocks, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("region", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"), "node", "component", "shingles")
+    placed = placed.select("region", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"), "node", "component", "packed")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = rows["shingles"].map(len).to_numpy()
+        sets = list(_unpacked(rows["packed"], width))
+        sizes = np.array([len(s) for s in sets])
         row = np.repeat(np.arange(len(rows)), sizes)
-        _, column, times = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True, return_counts=True)
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         common = times > 1
         row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
         order = np.argsort(column, kind="stable")
