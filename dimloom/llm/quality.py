@@ -5,7 +5,9 @@ taken over all documents, another over one half of the trusted ones; a
 document's score is the mean log ratio of the two distributions over its words
 and pairs.  The other half, which scores as any unseen clean text does, sets a
 threshold for each language: halfway between its lowest trusted documents and
-the highest of those labelled poor, but never above the former.
+the highest of those labelled poor, but never above the former.  Both ends are
+measured from the language's median score and blended with those of all
+languages, the more so the fewer labels a language has.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.saved import saved
@@ -24,7 +26,7 @@ FEATURE_BITS = 18
 TRUSTED = 20_000  # labelled documents the trusted distribution is fitted on, at most
 SMOOTHING = 0.5
 TAIL = 0.001  # share of labelled documents left out at the ends of the scores that the threshold lies between
-LEAST_TRUSTED = 50  # trusted documents that a language's threshold needs; with fewer, only the counts decide
+SHARED_LABELS = 50  # labelled documents that the ends of all languages together count for beside a language's own
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated three-word windows
 SYMBOLS = b"#*$%&|<>"
@@ -120,7 +122,7 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     word_chars, n_symbols, n_dup_lines (lines with a word, equal to an earlier
     line), n_repeat_words (words in three-word windows found twice or more),
     base_failed, kept and score.  A null or empty text has no words and fails.
-    Where a language has too few trusted documents only the counts decide.
+    Without any trusted document only the counts decide.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), lang.alias("lang"))
@@ -141,11 +143,25 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = measured.withColumn("base_failed", failed)
     poor = labels.where("quality = 0").select(F.col("doc_id").cast("long")).distinct()
     known = good.where(~fitted).withColumn("good", F.lit(True)).unionByName(poor.withColumn("good", F.lit(False)))
-    ends = measured.where(~failed).join(known, "doc_id").groupBy("lang").agg(
-        F.count_if("good").alias("n"),
-        F.percentile_approx(F.when(F.col("good"), F.col("score")), TAIL, 100_000).alias("low"),
-        F.percentile_approx(F.when(~F.col("good"), F.col("score")), 1 - TAIL, 100_000).alias("high"),
-    )
-    least = saved(ends.where(F.col("n") >= LEAST_TRUSTED).select("lang", F.least("low", (F.col("low") + F.col("high")) / 2).alias("least")), "thresholds")
+    scored = measured.where(~failed)
+    middles = saved(scored.groupBy("lang").agg(F.percentile_approx("score", 0.5, 10_000).alias("middle")), "middles")
+    apart = F.col("score") - F.col("middle")
+    ends = [
+        F.count_if("good").alias("n_good"),
+        F.count_if(~F.col("good")).alias("n_poor"),
+        F.percentile_approx(F.when(F.col("good"), apart), TAIL, 100_000).alias("low"),
+        F.percentile_approx(F.when(~F.col("good"), apart), 1 - TAIL, 100_000).alias("high"),
+    ]
+    labelled = saved(scored.join(known, "doc_id").join(F.broadcast(middles), "lang").select("lang", "score", "middle", "good"), "labelled")
+    common = labelled.agg(*ends).first()
+
+    def blended(end: str, n: str) -> Column:
+        shared = F.lit(common[end]).cast("double")
+        return F.coalesce((F.col(n) * F.col(end) + SHARED_LABELS * shared) / (F.col(n) + SHARED_LABELS), shared)
+
+    low, high = blended("low", "n_good"), blended("high", "n_poor")
+    # Few labelled documents do not show how low clean text can score.
+    lowest = low - 1 / max(common.n_good, 1) ** 0.5
+    least = saved(middles.join(labelled.groupBy("lang").agg(*ends), "lang", "left").select("lang", (F.col("middle") + F.least(lowest, (low + high) / 2)).alias("least")), "thresholds")
     kept = ~failed & (F.col("least").isNull() | (F.col("score") >= F.col("least")))
     return measured.join(F.broadcast(least), "lang", "left").select("doc_id", *names, "score", "base_failed", kept.alias("kept"))
