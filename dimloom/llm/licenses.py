@@ -14,16 +14,17 @@ from dimloom.llm.saved import saved
 
 # License phrases, word by word, and the label each one gives.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Notices whose words, if a block holds enough of them, give a label.
+# Notices whose words, if a block holds enough of them, give a label: label,
+# notice, words that must be among them, and words of other licenses that rule the label out.
 NOTICES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nc", "licensed under the creative commons attribution noncommercial license"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl-3", "free software redistribute it and or modify it under the terms of the gnu general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("mit", "released under the mit license", "mit license", ""),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission granted software documentation", ""),
+    ("apache-2", "licensed under the apache license version 2 0", "apache license 2", ""),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", ""),
+    ("cc-by-nc", "licensed under the creative commons attribution noncommercial license", "creative commons noncommercial", ""),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu license 3", "lesser library affero"),
+    ("gpl-3", "free software redistribute it and or modify it under the terms of the gnu general public license", "redistribute gnu license", "lesser library affero 2"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution source binary permitted", ""),
 ]
 CONTAINED = 0.8  # share of a notice's distinct words that a block must hold
 SPAN = 28  # words over which a notice may be wrapped: the longest has 22, and others may stand between them
@@ -72,8 +73,8 @@ def _described(docs: DataFrame, contained: float) -> DataFrame:
         place = F.struct(F.lit(label).alias("label"), n.alias("n"), before(F.substring_index("words", spelled, 1)).alias("first"), last.alias("last"))
         places.append(F.when(F.contains("words", F.lit(spelled)), place))
 
-    listed = F.array(*[F.lit(w) for w in sorted({w for _, notice in NOTICES for w in notice.split()})])
-    fewest = min(math.ceil(contained * len(set(notice.split()))) for _, notice in NOTICES)
+    listed = F.array(*[F.lit(w) for w in sorted({w for _, notice, _, others in NOTICES for w in f"{notice} {others}".split()})])
+    fewest = min(math.ceil(contained * len(set(notice.split()))) for _, notice, _, _ in NOTICES)
     blocks = F.concat(F.transform(F.split("text", _BLOCK_END), lambda block: F.split(block, _OTHER)), _wrapped(F.col("text")))
     held = F.transform(blocks, lambda words: F.array_intersect(words, listed))
     gaps = F.length("words") - F.length(F.replace("words", F.lit("  "), F.lit(" ")))  # one beside each word, and one more
@@ -93,17 +94,20 @@ def _notice_blocks(described: DataFrame, contained: float) -> DataFrame:
     many blocks of the whole corpus hold them, rarest first.  A block that
     holds k of a notice's n words must hold one of its first n - k + 1, and have
     k notice words at all; only blocks that do are compared word by word.
+    A block must also hold the notice's telling words, and none of other licenses.
     """
     spark = described.sparkSession
     blocks = described.select("text_key", F.explode("blocks").alias("words"))
     counts = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
-    notices = spark.createDataFrame([(i, label, word) for i, (label, notice) in enumerate(NOTICES) for word in sorted(set(notice.split()))], "notice int, label string, word string")
-    ranked = notices.join(counts, "word", "left").groupBy("notice", "label").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word"))).alias("ranked"))
-    ranked = ranked.select("label", F.col("ranked.word").alias("notice"), F.ceil(F.size("ranked") * F.lit(contained)).cast("int").alias("least"))
+    rows = [(i, label, telling.split(), others.split(), word) for i, (label, notice, telling, others) in enumerate(NOTICES) for word in sorted(set(notice.split()))]
+    notices = spark.createDataFrame(rows, "notice int, label string, telling array<string>, others array<string>, word string")
+    ranked = notices.join(counts, "word", "left").groupBy("notice", "label", "telling", "others").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word"))).alias("ranked"))
+    ranked = ranked.select("label", "telling", "others", F.col("ranked.word").alias("notice"), F.ceil(F.size("ranked") * F.lit(contained)).cast("int").alias("least"))
     starts = ranked.select("*", F.posexplode("notice").alias("place", "word")).where("place <= size(notice) - least")
 
     met = blocks.withColumn("word", F.explode("words")).join(F.broadcast(starts), "word")  # at most one row for each word of NOTICES
     met = met.where("size(words) >= least and size(notice) - place >= least")
+    met = met.where((F.size(F.array_except("telling", "words")) == 0) & ~F.arrays_overlap("others", "words"))
     shared = F.size(F.array_intersect("words", "notice"))
     return met.where(shared >= F.col("least")).groupBy("text_key", "label").agg(F.max(shared / F.size("notice")).alias("score"))
 
