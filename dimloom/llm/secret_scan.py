@@ -5,8 +5,9 @@ characters that follow a telling name or stand as the password of a URL.
 
 The forest sees a candidate's length, how often its characters change kind,
 how much of it dictionary fragments cover, whether it is part of a path, and
-the words beside it.  It learns from labelled findings; without any,
-:func:`labelled_by_format` labels those whose format settles the matter.
+the words beside it.  It learns from labelled findings: those passed to it, or
+KNOWN_FINDINGS, labelled by hand, and the corpus's own findings whose format
+settles the matter (:func:`labelled_by_format`).
 """
 
 from __future__ import annotations
@@ -25,8 +26,43 @@ TRAINING_FINDINGS = 20_000  # labelled findings the forest is fitted on, at most
 LEAST_PROBABILITY = 0.5
 REDACTED = "[SECRET]"
 
-# Fragments that are common in words and rare in random strings.
-FRAGMENTS = "the|ing|tion|ment|ent|and|for|ver|sch|ich|ein|est|ation|com|www|test|example|sample|index|data|file|name|user|page|html"
+# Fragments that are common in words and rare in random strings, words of placeholders, and runs typed in place of a value.
+FRAGMENTS = (
+    "the|ing|tion|ment|ent|and|for|ver|sch|ich|ein|est|ation|com|www|test|example|sample|index|data|file|name|user|page|html"
+    "|your|here|change|replace|insert|enter|placeholder|dummy|fake|todo|none|null|key|token|secret|password|api|access|client|value|string|private|config|env"
+    r"|x{3,}|\*{3,}|\.{3,}|0{4,}|12345*6*7*8*9*0*|abcd*e*f*"
+)
+# Findings labelled by hand, all made up: what stands before, the string, what stands after, and whether it is a secret.
+KNOWN_FINDINGS = [
+    ('api_key = "', "YOUR_API_KEY_HERE", '"', 0.0),
+    ('token = "', "example-placeholder-1234", '"', 0.0),
+    ('password = "', "changeme", '"', 0.0),
+    ('password: "', "your-password", '"', 0.0),
+    ("secret: ", "<your-secret-here>", "", 0.0),
+    ("TOKEN=", "xxxxxxxxxxxxxxxxxxxx", "", 0.0),
+    ("api_key: ", "${API_KEY_VALUE}", "", 0.0),
+    ('access_key = "', "insert-access-key-here", '"', 0.0),
+    ("password = '", "********", "'", 0.0),
+    ('token: "', "test-token-12345678", '"', 0.0),
+    ('secret = "', "dummy_secret_value_0000", '"', 0.0),
+    ("://user:", "password", "@example.com", 0.0),
+    ('token = "', "REPLACE_WITH_YOUR_TOKEN", '"', 0.0),
+    ('api_key = "', "sample_api_key_abcdef123456", '"', 0.0),
+    ('password = "', "kestrel7!q", '"', 1.0),
+    ('password = "', "Gr4nite&9-otter!", '"', 1.0),
+    ("password: ", "w1nterFjord", "", 1.0),
+    ("pwd=", "9rT!vb2", "", 1.0),
+    ("://app:", "q8mZk2Lw", "@db/x", 1.0),
+    ("://admin:", "b1rchTree", "@host:5432", 1.0),
+    ('token = "', "4be1970c2fd8a63be517", '"', 1.0),
+    ('token = "', "c07a5d1be92f48360d7ce1b5a94f2038d6e71bfa", '"', 1.0),
+    ('api_key = "', "Zk4vQ9sLr2Xw8Tn6Bf3Yh7Jd", '"', 1.0),
+    ("secret_key: ", "p0Vt+7mQe/2RzLk9Ua4Hs6Xc1Nw", "", 1.0),
+    ('secret = "', "mJ3$kf9-Lq", '"', 1.0),
+    ("passwd = '", "ju5t-m3-and-y0u", "'", 1.0),
+]
+KNOWN_WEIGHT = 20.0  # of a finding labelled by hand, beside 1 for others
+PLACEHOLDER = 0.5  # share of fragments from which on a format settles nothing
 # Formats of keys that a provider issues.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^sk_live_[A-Za-z0-9]{24,}$|^xox[abp]-[A-Za-z0-9-]{20,}$|^AIza[A-Za-z0-9_\-]{35}$"
 _NAME = r"(?i:password|passwd|pwd|secret|token|api_?key|access_?key|credential)(?i:s)?[\"']?\s*[=:]\s*"
@@ -89,7 +125,7 @@ def described(found: DataFrame) -> DataFrame:
             "changes": F.length(kinds) / F.length(x),
             "digits": _share(x, "[0-9]"),
             "upper": _share(x, "[A-Z]"),
-            "covered": _share(F.lower(x), FRAGMENTS),
+            "covered": F.round(_share(F.lower(x), FRAGMENTS), 1),
             "in_path": (F.col("before").rlike(r"[/.\\]$|https?:\S*$") | x.rlike("/.*/")).cast("double"),
             "issued": x.rlike(ISSUED).cast("double"),
             "named": _named(x, F.col("before"), F.col("after")).cast("double"),
@@ -105,21 +141,30 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
 
     Secrets: keys in a provider's format, strings assigned to a name such as
     password, and passwords of URLs.  Not secrets: plain numbers, identifiers,
-    dates, and words or names in program code without quotes.
+    dates, and words or names in program code without quotes.  Strings that
+    consist of words, as placeholders do, get no label whatever their name.
     """
     named = _named(F.col("candidate"), F.col("before"), F.col("after"))
     harmless = F.col("candidate").rlike(HARMLESS) | (F.col("candidate").rlike(REFERENCE) & ~named)
     secret = F.col("candidate").rlike(ISSUED) | named
-    return found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0)).where("label is not null")
+    worded = _share(F.lower("candidate"), FRAGMENTS) >= PLACEHOLDER
+    return found.withColumn("label", F.when(harmless, 0.0).when(secret & ~worded, 1.0)).where("label is not null")
+
+
+def _known(found: DataFrame) -> DataFrame:
+    """KNOWN_FINDINGS and those of ``found`` that their format labels, with weights."""
+    known = found.sparkSession.createDataFrame([(0, x, before, after, label, KNOWN_WEIGHT) for before, x, after, label in KNOWN_FINDINGS], "text_key long, candidate string, before string, after string, label double, weight double")
+    return labelled_by_format(found).withColumn("weight", F.lit(1.0)).unionByName(known)
 
 
 def trained(labelled: DataFrame) -> RandomForestClassificationModel | None:
     """The forest, fitted on at most TRAINING_FINDINGS labelled findings; None unless both labels occur."""
-    sample = described(labelled).orderBy(F.xxhash64("candidate", "text_key")).limit(TRAINING_FINDINGS)
-    sample = saved(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).select("features", "label"), "training")
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    sample = described(labelled.withColumn("weight", weight)).orderBy(F.desc("weight"), F.xxhash64("candidate", "text_key")).limit(TRAINING_FINDINGS)
+    sample = saved(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).select("features", "label", "weight"), "training")
     if sample.select("label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(sample)
+    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, weightCol="weight").fit(sample)
 
 
 def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -130,7 +175,7 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     The place with the highest probability counts for all places of a string.
     """
     found = saved(findings(docs).distinct(), "findings")
-    forest = trained(labelled_by_format(found) if labelled is None else labelled)
+    forest = trained(_known(found) if labelled is None else labelled)
     scored = described(found)
     if forest is None:
         probability = F.greatest("issued", "named")
