@@ -20,6 +20,10 @@ from dimloom.session import scratch_path
 from dimloom.sources.tables import table_path
 
 
+# Shares of the tokens that training data should have; what is not named keeps its present share.
+TRAINING_MIX = {"lang": {"en": 0.54, "fr": 0.17, "de": 0.17, "es": 0.12}, "topic": {"table": 0.02}}
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -63,7 +67,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calibrated sampling probability of every document, and the draw."""
-    return drawn(read(spark, tables_dir, "documents")).drop("text_key")
+    return drawn(read(spark, tables_dir, "documents"), TRAINING_MIX).drop("text_key")
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,20 @@ def test_license_notices_wrapped_over_lines(spark):
     assert found == {(i, label): 2 for i, label in enumerate(texts)}
 
 
+def test_similar_licenses_get_no_wrong_label(spark):
+    texts = {
+        "Released under the BSD license": "",
+        "Licensed under the Mozilla Public License, version 2.0": "",
+        "Licensed under the GNU General Public License version 2": "",
+        "Licensed under the GNU Lesser General Public License version 3": "",
+        "we released the new album under a license": "",
+        "Released under the MIT license": "mit",
+        "Licensed under the GNU General Public License version 3": "gpl-3",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_notices(table).collect()} == dict(enumerate(texts.values()))
+
+
 def test_quality_keeps_good_and_rejects_junk(spark):
     # Made-up texts: sentences of common words, and strings of shouted ones.
     rng = random.Random(1)
@@ -139,6 +153,24 @@ def test_quality_keeps_good_and_rejects_junk(spark):
     assert not kept[900] and not kept[901] and not kept[902]
 
 
+def test_quality_counts(spark):
+    text = "One two # three\none two\n\none two\n one two three é$"
+    row = quality(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, quality int, toxic int")).first()
+    # The windows "one two one" and "two one two" occur twice each and cover six words.
+    assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed, row.kept) == (12, 37, 2, 1, 6, True, False)
+
+
+def test_quality_rejects_junk_of_a_language_with_few_labels(spark):
+    # Made-up texts: clean and shouted ones in two languages, of which one has few labels.
+    rng = random.Random(4)
+    words = {(lang, good): [f"{lang}{i}" if good else f"BUY{i}!!" for i in range(300)] for lang in ("en", "es") for good in (True, False)}
+    kinds = [("en" if i < 400 else "es", i % 5 > 0) for i in range(600)]
+    rows = [(i, " ".join(rng.choice(words[kind]) for _ in range(120)), kind[0]) for i, kind in enumerate(kinds)]
+    labels = spark.createDataFrame([(i, int(kinds[i][1]), 0) for i in [*range(300), *range(400, 430)]], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.kept for r in quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert [found[i] for i in range(600)] == [good for _, good in kinds]
+
+
 def test_quality_keeps_a_language_with_few_labels(spark):
     # Made-up texts: two languages with words of their own, and shouted junk.
     rng = random.Random(3)
@@ -184,6 +216,13 @@ def test_secrets_told_by_their_surroundings(spark):
     assert {r.doc_id: r.text for r in redacted(table).collect()} == dict(enumerate(texts.values()))
 
 
+def test_placeholders_are_no_secrets(spark):
+    # Made-up placeholders and one made-up key.
+    texts = ['api_key = "YOUR_API_KEY_HERE"', 'token = "example-placeholder-1234"', 'password = "change-your-password"', 'api_key = "T7qLw2Zr9Vb4Xk8Mn3Hs"']
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_secrets for r in secret_report(table).collect()} == {0: 0, 1: 0, 2: 0, 3: 1}
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "word " * 100, "big" if i % 4 else "small", "en" if i % 3 else "fr") for i in range(6000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
