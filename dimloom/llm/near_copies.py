@@ -15,8 +15,9 @@ The join works in the metric space of shingle sets, whose distance |x - y| +
    not yet all connected, is split again: each document goes to the region of a
    pivot near it by the distance of outlines, and the triangle inequality tells
    which boundary documents must be copied to further regions so that no link is
-   lost.  These regions are compared completely, in squares of bounded size, and
-   only return links that connect groups.
+   lost.  These regions are compared completely, in squares of bounded size: by
+   outlines first, then by the texts of documents that may still have a link.
+   They only return links that connect groups.
 
 Documents with equal shingle sets are one node throughout, so thousands of
 copies cost no more than one.
@@ -188,9 +189,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     groups = components(links)
     unfinished = _open_regions(regions.where(F.col("outside") > PIVOTS).select("region", "node"), groups).select("region", "node")
     split = saved(_open_regions(_split(unfinished, pivots, nodes, percent), groups), "split")
+    split = saved(_with_partners(split, nodes, percent), "partners")
     if not split.isEmpty():
         packed = _packed(texts, nodes.select("doc_id", "node").join(split.select("node").distinct(), "node"), width)
-        groups = components(links.unionByName(saved(_compared(split.join(packed, "node"), width, percent), "more-links")))
+        groups = components(links.unionByName(saved(_compared(split, packed, width, percent), "more-links")))
 
     named = described.select("doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -274,11 +276,39 @@ def _split(unfinished: DataFrame, pivots: DataFrame, nodes: DataFrame, percent:
     return homes.select(F.col("pivot").alias("region"), "node").union(rest).distinct()
 
 
-def _compared(regions: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the groups of each region (region, node, component, packed), all pairs compared."""
-    blocks = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = regions.join(blocks, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("region", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"), "node", "component", "packed")
+def _squares(regions: DataFrame) -> DataFrame:
+    """``regions`` (region, node, component) dealt into squares (region, low, high) of bounded size, in which all pairs of a region meet."""
+    sizes = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = regions.join(sizes, "region").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select("region", F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high"), "node", "component")
+
+
+def _with_partners(regions: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The rows (region, node, component) that may link with another group of their region.
+
+    Outlines bound the overlap of every pair from above, so a document that is
+    left out has no link to find there, and its text need not travel.
+    """
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("n", ignore_index=True)
+        sizes, group, outlines = rows["n"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["outline"])
+        found = np.zeros(len(rows), bool)
+        for at, end in enumerate(np.searchsorted(sizes, sizes * 100 // percent, "right")):
+            larger = slice(at + 1, end)
+            apart = np.abs(outlines[larger] - outlines[at]).sum(1, dtype=np.int64)
+            near = (apart * (100 + percent) <= (sizes[larger] + sizes[at]) * (100 - percent)) & (group[larger] != group[at])
+            found[larger] |= near
+            found[at] |= near.any()
+        return rows.loc[found, ["region", "node", "component"]]
+
+    placed = _squares(regions.select("region", "node", "component")).join(nodes.select("node", "n", "outline"), "node")
+    return placed.groupBy("region", "low", "high").applyInPandas(find, "region long, node long, component long").distinct()
+
+
+def _compared(regions: DataFrame, packed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the groups of each region (region, node, component), all pairs compared by their texts."""
+    placed = _squares(regions).join(packed, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = list(_unpacked(rows["packed"], width))
