@@ -291,19 +291,25 @@ def _with_partners(regions: DataFrame, nodes: DataFrame, percent: int) -> DataFr
     """
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("n", ignore_index=True)
+        rows = rows.sort_values(["region", "low", "high", "n"], ignore_index=True)
         sizes, group, outlines = rows["n"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["outline"])
+        square = rows[["region", "low", "high"]].to_numpy()
+        limits = np.flatnonzero(np.concatenate(([True], (square[1:] != square[:-1]).any(1), [True])))
         found = np.zeros(len(rows), bool)
-        for at, end in enumerate(np.searchsorted(sizes, sizes * 100 // percent, "right")):
-            larger = slice(at + 1, end)
-            apart = np.abs(outlines[larger] - outlines[at]).sum(1, dtype=np.int64)
-            near = (apart * (100 + percent) <= (sizes[larger] + sizes[at]) * (100 - percent)) & (group[larger] != group[at])
-            found[larger] |= near
-            found[at] |= near.any()
+        for start, stop in zip(limits[:-1], limits[1:], strict=True):
+            ends = start + np.searchsorted(sizes[start:stop], sizes[start:stop] * 100 // percent, "right")
+            for at, end in enumerate(ends, start):
+                larger = slice(at + 1, end)
+                apart = np.abs(outlines[larger] - outlines[at]).sum(1, dtype=np.int64)
+                near = (apart * (100 + percent) <= (sizes[larger] + sizes[at]) * (100 - percent)) & (group[larger] != group[at])
+                found[larger] |= near
+                found[at] |= near.any()
         return rows.loc[found, ["region", "node", "component"]]
 
-    placed = _squares(regions.select("region", "node", "component")).join(nodes.select("node", "n", "outline"), "node")
-    return placed.groupBy("region", "low", "high").applyInPandas(find, "region long, node long, component long").distinct()
+    squares = saved(_squares(regions.select("region", "node", "component")), "squares")
+    bundles = squares.count() // BLOCK + 1  # most squares hold a few rows, so about BLOCK rows share a call
+    placed = squares.join(nodes.select("node", "n", "outline"), "node").withColumn("bundle", F.pmod(F.xxhash64("region", "low", "high"), F.lit(bundles)))
+    return placed.groupBy("bundle").applyInPandas(find, "region long, node long, component long").distinct()
 
 
 def _compared(regions: DataFrame, packed: DataFrame, width: int, percent: int) -> DataFrame:
