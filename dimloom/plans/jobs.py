@@ -47,12 +47,7 @@ def saved_load(spark: SparkSession, tables_dir: str, with_target: bool = True) -
     typed once, when the copy is written under the session's shared folder.
     """
     load = visit_load(spark, tables_dir, with_target=with_target)
-    path = scratch_path(spark, "staged-lines")
-    load.staged_all.write.parquet(path)
-    return VisitLoad(
-        load.landing_files, load.visit_lines, load.processed_files, load.target, load.settings,
-        staged_all=spark.read.parquet(path),
-    )
+    return load.saved(scratch_path(spark, "staged-lines"), scratch_path(spark, "file-status"))
 
 
 def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
