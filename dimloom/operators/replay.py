@@ -94,9 +94,9 @@ def replay_tagged(source_days: DataFrame, target: DataFrame, day: str, spec: Mer
     if not spec.keep_history:
         raise ValueError("replay keeps all history")
     segs = day_segments(source_days, day, spec)
-    first = segs.where(F.col("_seg") == 1).select(
-        F.col("_open.*"), "_start", "_end", "_content", "_ow"
-    )
+    # The keys come from the grouping, which keeps the rows dealt by them for the merge.
+    opening = [F.col(f"_open.{c}") for c in source_days.columns if c != day and c not in spec.keys]
+    first = segs.where(F.col("_seg") == 1).select(*spec.keys, *opening, "_start", "_end", "_content", "_ow")
     pairs, bypass = merge_pairs(first, target, spec)
     cols = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
