@@ -32,7 +32,7 @@ def one_row_per_visit(batch: DataFrame, dimension: DataFrame, visit: Sequence[st
     new = batch.select(*VISIT_COLUMNS, "arrived_at", "file_name", "line_no", F.lit(1).alias("_new"))
     old = dimension.select(*VISIT_COLUMNS, "effective_start_date", "load_timestamp", F.lit(0).alias("_new"))
     rows = new.unionByName(old, allowMissingColumns=True).withColumns(extra)
-    order = [F.col(c) for c in _ORDER] + [F.col(c).alias(f"_{c}") for c in VISIT_COLUMNS]
+    order = [F.col(c) for c in _ORDER] + [F.col(c) for c in VISIT_COLUMNS if c not in visit]
     return latest_per_group(rows, visit, order).select(*VISIT_COLUMNS)
 
 
