@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from dimloom import session
 from dimloom.operators import reports, replay
 from dimloom.operators.dimension import MergeSpec
 from dimloom.plans.batch import VisitLoad
@@ -33,6 +34,18 @@ def test_lines_are_not_shuffled_to_find_accepted_files(spark, tmp_path, no_estim
     assert [(r.file_name, r.patient_id) for r in load.parsed.collect()] == [("a.csv", 1)]
 
 
+def test_partitions_grow_with_the_rows_of_a_load(spark):
+    few, first = int(spark.conf.get("spark.sql.shuffle.partitions")), session.FIRST_PARTITIONS
+    try:
+        session.fit_partitions(spark, few * session.PARTITION_ROWS)
+        assert spark.conf.get(first, None) is None
+        session.fit_partitions(spark, 5 * few * session.PARTITION_ROWS)
+        session.fit_partitions(spark, 10)
+        assert spark.conf.get(first) == str(5 * few)
+    finally:
+        spark.conf.unset(first)
+
+
 def test_running_total_does_not_shuffle_its_rows(spark, no_estimates):
     rows = spark.createDataFrame([(1, 5), (2, 6), (None, 1), (2, 2)], "day int, cost int")
     total = reports.running_total(rows, "day", "cost", "total")
