@@ -99,6 +99,23 @@ def test_stop_then_retry_equals_clean_run(spark, folder, step):
             for r in summary] == [("a.csv", "accepted", 5, 3, 1, 2, 1)]
 
 
+def test_retry_goes_on_from_a_finished_snapshot(spark, folder):
+    """The lines are not read again, unless other files have landed since."""
+    write_tables(spark, folder, {"a.csv": [EXPECTED_HEADER, visit(1, "10.00")]})
+    cfg = config(folder, f"{folder}/state")
+    run = {"run_id": "r1", "run_ts": day(1), "as_of": day(1).date()}
+    stopped = run_load(spark, cfg, **run, until="snapshot")
+    store = store_of(spark, cfg)
+    staged = sorted(spark.read.parquet(store.part("r1", "staged")).inputFiles())
+    again = run_load(spark, cfg, **run, until="audit")
+    assert sorted(spark.read.parquet(store.part("r1", "staged")).inputFiles()) == staged
+    assert {k: again.audit[k] for k in stopped.audit} == stopped.audit and again.audit["rows_inserted"] == 1
+
+    write_tables(spark, folder, {"a.csv": [EXPECTED_HEADER, visit(1, "10.00")], "b.csv": [EXPECTED_HEADER, visit(2, "20.00")]})
+    assert run_load(spark, cfg, **run).audit["rows_inserted"] == 2
+    assert sorted(r.file_name for r in store.ledger().collect()) == ["a.csv", "b.csv"]
+
+
 def test_failure_before_commit_records_nothing(spark, folder, monkeypatch):
     write_tables(spark, folder, {"a.csv": [EXPECTED_HEADER, visit(1, "10.00")]})
     cfg = config(folder, f"{folder}/state")
