@@ -10,6 +10,7 @@ from dimloom import session
 from dimloom.operators import reports, replay
 from dimloom.operators.dimension import MergeSpec
 from dimloom.plans.batch import VisitLoad
+from dimloom.plans.settings import LoadSettings
 from dimloom.schema import EXPECTED_HEADER
 from tests.helpers import landing_tables
 
@@ -34,6 +35,16 @@ def test_lines_are_not_shuffled_to_find_accepted_files(spark, tmp_path, no_estim
     assert [(r.file_name, r.patient_id) for r in load.parsed.collect()] == [("a.csv", 1)]
 
 
+def test_lines_are_not_shuffled_to_reorder_their_columns(spark, no_estimates):
+    header = ",".join(reversed(EXPECTED_HEADER.split(",")))
+    line = "admitted,10.00,2024-01-01,Oslo,General,Flu,Dr A,Ann,1"
+    tables = landing_tables(spark, {"a.csv": [header, line]})
+    staged = VisitLoad(*tables, settings=LoadSettings(any_column_order=True)).staged_all
+    lines_join = plan(staged).split("Scan")[0]
+    assert "SortMergeJoin" not in lines_join and "Exchange hashpartitioning" not in lines_join
+    assert [r.patient_id for r in staged.where("line_kind = 'parsed'").collect()] == [1]
+
+
 def test_partitions_grow_with_the_rows_of_a_load(spark):
     few, first = int(spark.conf.get("spark.sql.shuffle.partitions")), session.FIRST_PARTITIONS
     try:
