@@ -8,10 +8,11 @@ import pytest
 
 from dimloom import session
 from dimloom.operators import reports, replay
+from dimloom.operators.cleanse import CleanseSpec
 from dimloom.operators.dimension import MergeSpec
 from dimloom.plans.batch import VisitLoad
 from dimloom.plans.settings import LoadSettings
-from dimloom.schema import EXPECTED_HEADER
+from dimloom.schema import EXPECTED_HEADER, VISIT_COLUMNS
 from tests.helpers import landing_tables
 
 
@@ -45,6 +46,17 @@ def test_lines_are_not_shuffled_to_reorder_their_columns(spark, no_estimates):
     assert [r.patient_id for r in staged.where("line_kind = 'parsed'").collect()] == [1]
 
 
+def test_rows_of_a_patient_are_together_before_the_latest_is_sought(spark, no_estimates):
+    """Copies are looked for where the rows of a patient meet."""
+    line = "1,Ann,Dr A,Flu,General,Oslo,2024-01-01,{}.00,admitted"
+    tables = landing_tables(spark, {"a.csv": [EXPECTED_HEADER, line.format(10), line.format(10), line.format(20)]})
+    cleanse = CleanseSpec(remove_duplicates=True, duplicate_columns=tuple(VISIT_COLUMNS))
+    cleansed = VisitLoad(*tables, settings=LoadSettings(cleanse=cleanse)).cleansed
+    dealt = [row for row in plan(cleansed).splitlines() if "Exchange hashpartitioning(patient_id#" in row]
+    assert len(dealt) == 1 and "REPARTITION_BY_COL" in dealt[0]
+    assert sorted(r.line_no for r in cleansed.collect()) == [2, 4]
+
+
 def test_partitions_grow_with_the_rows_of_a_load(spark):
     few, first = int(spark.conf.get("spark.sql.shuffle.partitions")), session.FIRST_PARTITIONS
     try:
