@@ -116,7 +116,7 @@ def line_outcomes(load: VisitLoad) -> DataFrame:
     that of the last step it reached.
     """
     columns = list(load.valid_with_files.columns)
-    kept = cleanse.remove_duplicates(load.valid_with_files, VISIT_COLUMNS, arrival_order()).select(*columns)
+    kept = cleanse.remove_duplicates(load.valid_by_key, VISIT_COLUMNS, arrival_order()).select(*columns)
     pairs, _ = dimension.merge_pairs(load.merge_source(True), load.target, load.settings.merge)
     action = F.col("_action")
     rank = F.coalesce(*[F.when(action == a, F.lit(10 - i)) for i, a in enumerate(_MERGED)])
