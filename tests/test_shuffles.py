@@ -57,6 +57,18 @@ def test_rows_of_a_patient_are_together_before_the_latest_is_sought(spark, no_es
     assert sorted(r.line_no for r in cleansed.collect()) == [2, 4]
 
 
+def test_saved_rows_are_compressed_well_unless_the_session_says_otherwise(spark):
+    codec = "spark.sql.parquet.compression.codec"
+    before = spark.conf.get(codec)
+    try:
+        for given, kept in (("snappy", "zstd"), ("gzip", "gzip")):
+            spark.conf.set(codec, given)
+            session.tune(spark)
+            assert spark.conf.get(codec) == kept
+    finally:
+        spark.conf.set(codec, before)
+
+
 def test_partitions_grow_with_the_rows_of_a_load(spark):
     few, first = int(spark.conf.get("spark.sql.shuffle.partitions")), session.FIRST_PARTITIONS
     try:
