@@ -76,7 +76,11 @@ def slot_counts(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, node (hash of its shingle set), n, its rarest shingles and its outline."""
+    """Per document: doc_id, node (hash of its shingle set), n, its rarest shingles and its outline.
+
+    An outline keeps one byte of each count.  Counts are then known modulo 256,
+    and their distance around that circle is never more than the true one.
+    """
     counts = texts.sparkSession.sparkContext.broadcast(slot_counts(texts, width).clip(max=(1 << 24) - 1).astype(np.uint64))
 
     def describe(frames):
@@ -90,13 +94,13 @@ def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 rank = (order[_slots(shingles)] << np.uint64(40)) | (shingles >> np.uint64(24))
                 rare.append((shingles[np.argpartition(rank, keep - 1)[:keep]] if keep < n else shingles).view(np.int64))
-                outlines.append(np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE).astype(np.int32))
+                outlines.append(np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE).astype(np.int8))
             yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(outlines, pa.list_(pa.int32()))],
+                [rows["doc_id"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(outlines, pa.list_(pa.int8()))],
                 ["doc_id", "node", "n", "rare", "outline"],
             )
 
-    return texts.mapInArrow(describe, "doc_id long, node long, n long, rare array<long>, outline array<int>")
+    return texts.mapInArrow(describe, "doc_id long, node long, n long, rare array<long>, outline array<byte>")
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -143,7 +147,7 @@ def _unpacked(packed: Iterator[bytes], width: int) -> Iterator[np.ndarray]:
 def _links(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    packed = saved(_packed(texts, nodes.select("doc_id", "node").join(asked, "node"), width), "packed")
+    packed = _packed(texts, nodes.select("doc_id", "node").join(asked, "node"), width)  # both joins below use one shuffle of it
     a, b = (packed.select(F.col("node").alias(x), F.col("packed").alias(f"of_{x}")) for x in "ab")
 
     def compare(frames):
@@ -174,13 +178,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = saved(_described(texts, width, percent), "described")
-    nodes = saved(described.where("node is not null").dropDuplicates(["node"]), "nodes")
+    nodes = saved(described.where("node is not null").select("doc_id", "node", "n", "outline").dropDuplicates(["node"]), "nodes")
 
-    members = nodes.select(F.explode("rare").alias("region"), "node")
-    shared = members.groupBy("region").count().where("count > 1").select("region")
-    members = saved(members.join(shared, "region"), "members")
-    groups = described.select("node", F.col("node").alias("component")).limit(0)
-    regions = saved(_open_regions(members, groups), "regions")
+    regions = saved(_first_regions(described), "regions")
     pivots = regions.where(_chosen()).select("region", F.col("node").alias("pivot"))
     pairs = regions.join(pivots, "region").where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     pairs = saved(_apart(pairs, nodes, "a", "b").where(_within(percent)).select("a", "b", "apart"), "pairs")
@@ -213,6 +213,18 @@ def _unconnected(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
+def _first_regions(described: DataFrame) -> DataFrame:
+    """The regions of the rarest shingles, as :func:`_open_regions` gives them while no documents are connected.
+
+    Most rare shingles occur once, so nearly all rows end here.  They are dealt
+    by region once: the sizes are taken from the same two columns as the rows,
+    which lets Spark use one shuffle for both.
+    """
+    members = described.where("node is not null").select(F.explode("rare").alias("region"), "node").repartition("region").distinct()
+    sizes = members.groupBy("region").agg(F.max("node").alias("main"), (F.count("node") - 1).alias("outside")).where("outside > 0")
+    return members.join(sizes, "region").select("region", "node", F.col("node").alias("component"), "main", "outside")
+
+
 def _open_regions(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(region, node, component, main, outside) for regions whose documents are not all connected.
 
@@ -245,7 +257,8 @@ def _apart(pairs: DataFrame, nodes: DataFrame, a: str, b: str) -> DataFrame:
     """``pairs`` with n_a, n_b and ``apart``, the distance of their outlines: at most the number of shingles that only one of them has."""
     for name, column in (("a", a), ("b", b)):
         pairs = pairs.join(nodes.select(F.col("node").alias(column), F.col("n").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}")), column)
-    apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    around = F.zip_with("outline_a", "outline_b", lambda x, y: F.lit(128) - F.abs(F.abs(x.cast("int") - y) - 128))
+    apart = F.aggregate(around, F.lit(0), lambda total, x: total + x)
     return pairs.withColumn("apart", apart).drop("outline_a", "outline_b")
 
 
@@ -292,7 +305,7 @@ def _with_partners(regions: DataFrame, nodes: DataFrame, percent: int) -> DataFr
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["region", "low", "high", "n"], ignore_index=True)
-        sizes, group, outlines = rows["n"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["outline"])
+        sizes, group, outlines = rows["n"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["outline"]).astype(np.int8)
         square = rows[["region", "low", "high"]].to_numpy()
         limits = np.flatnonzero(np.concatenate(([True], (square[1:] != square[:-1]).any(1), [True])))
         found = np.zeros(len(rows), bool)
@@ -300,7 +313,7 @@ def _with_partners(regions: DataFrame, nodes: DataFrame, percent: int) -> DataFr
             ends = start + np.searchsorted(sizes[start:stop], sizes[start:stop] * 100 // percent, "right")
             for at, end in enumerate(ends, start):
                 larger = slice(at + 1, end)
-                apart = np.abs(outlines[larger] - outlines[at]).sum(1, dtype=np.int64)
+                apart = np.abs((outlines[larger] - outlines[at]).astype(np.int64)).sum(1)
                 near = (apart * (100 + percent) <= (sizes[larger] + sizes[at]) * (100 - percent)) & (group[larger] != group[at])
                 found[larger] |= near
                 found[at] |= near.any()
