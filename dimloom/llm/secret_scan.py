@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.marks import marked
 from dimloom.llm.saved import saved
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}+"
@@ -212,10 +213,15 @@ def _hidden(text: Column, secret: Column) -> Column:
 
 
 def redacted(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by REDACTED; all other columns and rows stay."""
+    """``docs`` with every secret in ``text`` replaced by REDACTED; all other columns and rows stay.
+
+    Only documents that may hold a secret are joined with the findings; the others stay where they are.
+    """
     columns = docs.columns
     by_text = secrets(docs, labelled).where("is_secret").groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("length"), "candidate")), asc=False).alias("hidden"))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.xxhash64("text").alias("text_key"))
+    keyed = marked(keyed, "text_key", by_text)
     hidden = F.aggregate("hidden", F.col("row.text"), lambda text, secret: _hidden(text, secret["candidate"]))
     text = F.when(F.col("hidden").isNull(), F.col("row.text")).otherwise(hidden)
-    return keyed.join(by_text, "text_key", "left").select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns])
+    touched = keyed.where("marked").join(by_text, "text_key", "left").select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns])
+    return touched.union(keyed.where("not marked").select("row.*"))
