@@ -394,18 +394,25 @@ def audit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_row_of(load: VisitLoad, status: str = "SUCCESS") -> DataFrame:
-    """Lazy one-row audit record of ``load``; merge counts are those of the
-    cleansed source, as the daily load merges it."""
+    """One-row audit record of ``load``; merge counts are those of the
+    cleansed source, as the daily load merges it.
+
+    The batch is cleansed once, into a saved copy with what the merge compares."""
     s = load.settings
-    tagged = load.merged_tagged(cleansed=True)
+    spark = load.visit_lines.sparkSession
+    path = scratch_path(spark, "cleansed")
+    load.cleansed_with_files.select(*VISIT_COLUMNS, "arrived_at", "file_name", "line_no").write.parquet(path)
+    cleansed = spark.read.parquet(path)
+    source = load.latest(cleansed).select(*VISIT_COLUMNS)
+    tagged = dimension.merge_tagged(source, load.target, s.as_of, s.merge)
     tag = F.col("_tag")
     stacked = _stack(
         [
             _metric(load.parsed, "read"),
             _metric(load.valid, "valid"),
             _metric(load.malformed_lines, "malformed"),
-            _metric(load.cleansed, "cleansed"),
-            _metric(load.merge_source(True), "source"),
+            _metric(cleansed, "cleansed"),
+            _metric(cleansed.select(*s.merge.keys).distinct(), "source"),
             _metric(tagged.where(tag.isin(dimension.TAG_INSERTED, dimension.TAG_CLOSED, dimension.TAG_OVERWRITTEN)), "merge", tag),
             _metric(load.dq_results(), "dq", F.col("STATUS")),
         ]

@@ -10,9 +10,11 @@ from dimloom import session
 from dimloom.operators import reports, replay
 from dimloom.operators.cleanse import CleanseSpec
 from dimloom.operators.dimension import MergeSpec
+from dimloom.plans import jobs
 from dimloom.plans.batch import VisitLoad
 from dimloom.plans.settings import LoadSettings
 from dimloom.schema import EXPECTED_HEADER, VISIT_COLUMNS
+from dimloom.sources.dimension import empty_dimension
 from tests.helpers import landing_tables
 
 
@@ -97,3 +99,14 @@ def test_replay_merges_rows_where_they_are(spark, no_estimates):
     merged = replay.replay_tagged(source, target, "_day", spec)
     assert plan(merged).count("Exchange hashpartitioning(id") == 3
     assert sorted((r.id, r.cost, r.f) for r in merged.collect()) == [(1, 5, "Y"), (2, 7, "Y")]
+
+
+def test_audit_row_cleanses_the_batch_once(spark, no_estimates):
+    """Counts of cleansed, latest and merged rows come from one saved copy, in which no copies are sought again."""
+    line = "{},Ann,Dr A,Flu,General,Oslo,2024-01-01,{}.00,admitted"
+    tables = landing_tables(spark, {"a.csv": [EXPECTED_HEADER, line.format(1, 10), line.format(1, 10), line.format(1, 20), line.format(2, 5)]})
+    cleanse = CleanseSpec(remove_duplicates=True, duplicate_columns=tuple(VISIT_COLUMNS))
+    row = jobs.audit_row_of(VisitLoad(*tables, target=empty_dimension(spark), settings=LoadSettings(cleanse=cleanse)))
+    assert "REPARTITION_BY_COL" not in plan(row)
+    found = row.first()
+    assert (found.rows_read, found.rows_valid, found.rows_superseded, found.rows_inserted) == (4, 4, 1, 2)
