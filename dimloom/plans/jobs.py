@@ -404,7 +404,8 @@ def audit_row_of(load: VisitLoad, status: str = "SUCCESS") -> DataFrame:
     load.cleansed_with_files.select(*VISIT_COLUMNS, "arrived_at", "file_name", "line_no").write.parquet(path)
     cleansed = spark.read.parquet(path)
     source = load.latest(cleansed).select(*VISIT_COLUMNS)
-    tagged = dimension.merge_tagged(source, load.target, s.as_of, s.merge)
+    compared = dict.fromkeys((*s.merge.keys, *s.merge.type1, *s.merge.type2, *s.merge.validity))
+    tagged = dimension.merge_tagged(source, load.target.select(*compared), s.as_of, s.merge)
     tag = F.col("_tag")
     stacked = _stack(
         [

@@ -110,3 +110,12 @@ def test_audit_row_cleanses_the_batch_once(spark, no_estimates):
     assert "REPARTITION_BY_COL" not in plan(row)
     found = row.first()
     assert (found.rows_read, found.rows_valid, found.rows_superseded, found.rows_inserted) == (4, 4, 1, 2)
+
+
+def test_audit_row_reads_of_the_dimension_only_what_the_merge_compares(spark, tmp_path, no_estimates):
+    empty_dimension(spark).write.parquet(str(tmp_path / "dimension"))
+    tables = landing_tables(spark, {"a.csv": [EXPECTED_HEADER, "1,Ann,Dr A,Flu,General,Oslo,2024-01-01,10.00,admitted"]})
+    row = jobs.audit_row_of(VisitLoad(*tables, target=spark.read.parquet(str(tmp_path / "dimension"))))
+    scans = [x for x in plan(row).splitlines() if "FileScan" in x and "is_current#" in x]
+    assert scans and not any("hospital_name#" in x for x in scans)
+    assert row.first().rows_inserted == 1
